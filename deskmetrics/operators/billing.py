@@ -5,9 +5,9 @@ and a positive cost, so credits are dropped, never netted.  Sums are
 exact decimals and become doubles only at the end, which keeps results
 independent of partitioning.
 
-Copies of a line share its ``recid``.  They are removed with a shuffle on
-``recid`` - even whatever the category mix - before the per-category
-aggregate, which is then partially aggregated map-side so the dominant
+Copies of a line share its ``recid`` and are identical.  They are removed
+with a shuffle keyed on the line (even whatever the category mix) before
+the per-category aggregate, which is then partially aggregated map-side so the dominant
 category ("a third of all lines") costs no more than any other.
 """
 
@@ -42,7 +42,9 @@ def counted_lines(bill_details: DataFrame, periods=None) -> DataFrame:
     lines = lines.where(F.col("revenue_object_code_desc").isNotNull() & (F.col("cost") > 0))
     lines = lines.select("recid", "bill_year", "bill_month",
                          F.col("revenue_object_code_desc").alias("category"), "cost")
-    return lines.dropDuplicates(["recid"])
+    # Copies of a line are identical rows: a distinct over these columns
+    # removes exactly them, as a hash aggregate keyed on the line id.
+    return lines.distinct()
 
 
 def cost_by_period_category(lines: DataFrame) -> DataFrame:

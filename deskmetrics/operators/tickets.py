@@ -36,8 +36,15 @@ def _timed() -> F.Column:
 
 
 def distinct_activity(activity: DataFrame) -> DataFrame:
-    """Activity with each ``recid`` once (copies are identical rows)."""
-    return activity.dropDuplicates(["recid"])
+    """Activity with each ``recid`` once.
+
+    Rows sharing a ``recid`` are identical copies, so a ``distinct`` over
+    the selected columns removes exactly the copies.  It plans as a hash
+    aggregate (``dropDuplicates(["recid"])`` would need ``first()`` over
+    strings, which falls back to a sort-based aggregate) with map-side
+    de-duplication before the shuffle.
+    """
+    return activity.distinct()
 
 
 def recent_creations(activity: DataFrame, cutoff: F.Column) -> DataFrame:

@@ -45,9 +45,13 @@ def _counts(name: str, read: DataFrame, written: DataFrame) -> DataFrame:
 
 
 def dedupe_bill_lines(lines: DataFrame) -> DataFrame:
-    """Bill lines with each ``recid`` once, range-partitioned by period."""
-    keys = [*PERIOD, "recid"]
-    return lines.repartitionByRange(*keys).dropDuplicates(keys)
+    """Bill lines with each ``recid`` once, range-partitioned by period.
+
+    Copies of a line are identical, so ``distinct`` removes exactly them;
+    the range partitioning on ``(period, recid)`` already clusters copies,
+    so the de-duplication adds no second shuffle.
+    """
+    return lines.repartitionByRange(*PERIOD, "recid").distinct()
 
 
 def ingest_ticket_tables(spark: SparkSession, source, lake_dir: str | None = None) -> DataFrame:
@@ -60,7 +64,8 @@ def ingest_ticket_tables(spark: SparkSession, source, lake_dir: str | None = Non
     tables = {name: read_table(spark, source, name) for name in TICKET_TABLES}
     results = []
     for name, df in tables.items():
-        out = df.dropDuplicates(["recid"]) if name == "service_desk_activity" else df
+        # Re-delivered activity rows are identical copies of a row.
+        out = df.distinct() if name == "service_desk_activity" else df
         out.write.mode("overwrite").parquet(lake_path(lake_dir, name))
         results.append(_counts(name, df, spark.read.parquet(lake_path(lake_dir, name))))
     return reduce(DataFrame.unionByName, results)
