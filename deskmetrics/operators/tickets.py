@@ -61,6 +61,50 @@ def ticket_numbers(service_desk: DataFrame) -> DataFrame:
     return service_desk.select(F.col("recid").alias("ticket_recid"), "sd_number")
 
 
+def cohort_tickets(activity: DataFrame, service_desk: DataFrame, cutoff: F.Column) -> DataFrame:
+    """Every ticket carrying a number that has a creation at or after ``cutoff``.
+
+    The recent creations come from a scan with pushed-down type and time
+    filters; the number set is then widened to all tickets sharing a
+    cohort number, because tickets sharing a number merge.
+    """
+    recent = recent_creations(activity, cutoff).select("service_desk_recid")
+    nums = ticket_numbers(service_desk)
+    numbers = (nums.join(recent, nums.ticket_recid == recent.service_desk_recid, "left_semi")
+               .select("sd_number").distinct())
+    return nums.join(numbers, "sd_number", "left_semi")
+
+
+_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_row_limit(spark, bytes_per_row: int = 64) -> int:
+    """Rows of a two-column id table that fit the session's broadcast threshold."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
+    digits = raw.rstrip("bkmg")
+    unit = raw[len(digits):] or "b"
+    limit = int(float(digits) * _SIZE_UNITS.get(unit, 1))
+    return max(limit, 0) // bytes_per_row
+
+
+def rollup_for_tickets(activity: DataFrame, tickets: DataFrame, row_limit: int | None = None) -> DataFrame:
+    """Per-ticket rollup of the activity of the given tickets only.
+
+    The ticket set is counted first.  When it provably fits the broadcast
+    budget it is broadcast into the activity scan, so only the cohort's
+    rows are aggregated and shuffled.  Otherwise the whole log is rolled up
+    with map-side partial aggregation (which absorbs hot tickets) and the
+    result is joined to the ticket set at ticket grain.
+    """
+    ids = tickets.select("ticket_recid")
+    limit = broadcast_row_limit(activity.sparkSession) if row_limit is None else row_limit
+    if ids.count() <= limit:
+        scoped = activity.join(F.broadcast(ids.withColumnRenamed("ticket_recid", "service_desk_recid")),
+                               "service_desk_recid", "left_semi")
+        return ticket_activity_rollup(scoped)
+    return ticket_activity_rollup(activity).join(ids, "ticket_recid", "left_semi")
+
+
 def ticket_attributes(service_desk: DataFrame, lists: DataFrame, contacts: DataFrame,
                       dept: DataFrame, how: str = "inner") -> DataFrame:
     """Each ticket with its source, requester last name and department.
@@ -91,14 +135,13 @@ def ticket_attributes(service_desk: DataFrame, lists: DataFrame, contacts: DataF
     return out.select(*cols, linked.alias("linked"))
 
 
-def ticket_activity_rollup(activity: DataFrame, cutoff: F.Column | None = None) -> DataFrame:
+def ticket_activity_rollup(activity: DataFrame) -> DataFrame:
     """Collapse activity to one row per ticket id.
 
     Columns: ``ticket_recid``; ``first_recid`` (lowest activity id of any
     row); ``has_timed`` (some row has a type and a time); ``created_recid``
-    and ``created_at`` (lowest-id ``typeCreated`` row with a time);
-    ``completed_recid`` and ``completed_at`` likewise; and, with a cutoff,
-    ``recent`` (some ``typeCreated`` row at or after it).
+    and ``created_at`` (lowest-id ``typeCreated`` row with a time); and
+    ``completed_recid`` and ``completed_at`` likewise.
     """
     timed = _timed()
     created = timed & (F.col("activity_type") == CREATED)
@@ -111,8 +154,6 @@ def ticket_activity_rollup(activity: DataFrame, cutoff: F.Column | None = None)
         F.min(F.when(completed, F.col("recid"))).alias("completed_recid"),
         F.min_by(F.col("modified_date"), F.when(completed, F.col("recid"))).alias("completed_at"),
     ]
-    if cutoff is not None:
-        aggs.append(F.bool_or(created & (F.col("modified_date") >= cutoff)).alias("recent"))
     return (activity.where(F.col("service_desk_recid").isNotNull())
             .groupBy(F.col("service_desk_recid").alias("ticket_recid"))
             .agg(*aggs))
@@ -145,25 +186,22 @@ def milestones_by_number(rollup: DataFrame, service_desk: DataFrame) -> DataFram
 
 
 def orders_by_number(rollup: DataFrame, attributes: DataFrame) -> DataFrame:
-    """One row per recent ticket number with milestones and first attributes.
-
-    ``rollup`` must carry ``recent``; ``attributes`` is
-    :func:`ticket_attributes` with ``how="left"``.  A number is in the cohort
-    when any ticket carrying it (linked or not) has a recent creation; its
-    milestones and attributes come only from linked tickets, and it appears
-    only if a linked ticket has a typed, timed row.  One aggregation by
-    number does cohort, milestones and attributes together.
+    """One row per ticket number with milestones and first attributes.
+
+    ``attributes`` is :func:`ticket_attributes` with ``how="left"`` for the
+    tickets in scope (a cohort).  Milestones and attributes come only from
+    linked tickets, and a number appears only if a linked ticket has a
+    typed, timed row.  One aggregation by number does it all.
     """
     t = rollup.join(attributes, "ticket_recid")
     linked = F.col("linked")
     out = t.groupBy("sd_number").agg(
-        F.bool_or("recent").alias("_recent"),
         F.bool_or(linked & F.col("has_timed")).alias("_detail"),
         F.min_by("created_at", F.when(linked, F.col("created_recid"))).alias("created_at"),
         F.min_by("completed_at", F.when(linked, F.col("completed_recid"))).alias("completed_at"),
         *[_first_by_recid(a, "first_recid", linked).alias(a) for a in ATTRIBUTES],
     )
-    out = out.where(F.col("_recent") & F.col("_detail"))
+    out = out.where(F.col("_detail"))
     return _minutes(out).select("sd_number", "created_at", "completed_at", *ATTRIBUTES,
                                 "completion_minutes")
 

@@ -33,10 +33,19 @@ from deskmetrics.sources.tables import TicketTables
 # ---------------------------------------------------------------- frames
 
 
-def service_orders_frame(t: TicketTables, as_of=DEFAULT_AS_OF, days: float = 30) -> DataFrame:
-    """One row per recent ticket number: milestones, attributes, minutes."""
-    rollup = ops.ticket_activity_rollup(t.activity, lookback_cutoff(as_of, days))
-    attrs = ops.ticket_attributes(t.service_desk, t.lists, t.contacts, t.dept, how="left")
+def service_orders_frame(t: TicketTables, as_of=DEFAULT_AS_OF, days: float = 30,
+                         row_limit: int | None = None) -> DataFrame:
+    """One row per recent ticket number: milestones, attributes, minutes.
+
+    The cohort is resolved to ticket ids first (a pushed-down scan of recent
+    creations), so only the cohort's activity is rolled up and only cohort
+    tickets are joined to their lookups; ``row_limit`` overrides the
+    broadcast budget of :func:`~deskmetrics.operators.tickets.rollup_for_tickets`.
+    """
+    cohort = ops.cohort_tickets(t.activity, t.service_desk, lookback_cutoff(as_of, days))
+    rollup = ops.rollup_for_tickets(t.activity, cohort, row_limit)
+    sd = t.service_desk.join(cohort.select(F.col("ticket_recid").alias("recid")), "recid", "left_semi")
+    attrs = ops.ticket_attributes(sd, t.lists, t.contacts, t.dept, how="left")
     return ops.orders_by_number(rollup, attrs)
 
 
@@ -128,17 +137,14 @@ def recent_ticket_activity_report(spark: SparkSession, source, as_of=DEFAULT_AS_
     """All joined activity of the ticket numbers in the recent-creation cohort.
 
     The cohort is resolved to ticket ids first, so the activity scan is
-    joined against a ticket-grain set (broadcast by adaptive execution when
-    it is small) before any activity row is shuffled.
+    joined against a ticket-grain set (broadcast by the planner when its
+    size is known to be small) before any activity row is shuffled.
     """
     t = TicketTables.read(spark, source)
-    recent = ops.recent_creations(t.activity, lookback_cutoff(as_of, days)).select("service_desk_recid")
-    nums = ops.ticket_numbers(t.service_desk)
-    cohort_numbers = (nums.join(recent, nums.ticket_recid == recent.service_desk_recid, "left_semi")
-                      .select("sd_number").distinct())
-    attrs = ops.ticket_attributes(t.service_desk, t.lists, t.contacts, t.dept)
-    cohort_attrs = attrs.join(cohort_numbers, "sd_number", "left_semi")
-    return ops.activity_detail(t.activity, cohort_attrs)
+    cohort = ops.cohort_tickets(t.activity, t.service_desk, lookback_cutoff(as_of, days))
+    sd = t.service_desk.join(cohort.select(F.col("ticket_recid").alias("recid")), "recid", "left_semi")
+    attrs = ops.ticket_attributes(sd, t.lists, t.contacts, t.dept)
+    return ops.activity_detail(t.activity, attrs)
 
 
 def ticket_milestones_report(spark: SparkSession, source) -> DataFrame:

@@ -198,3 +198,12 @@ def test_quantiles_within_one_percent_rank(spark, sf001):
             lo = _exact_quantile(values, max(q - 0.01, 0.0))
             hi = _exact_quantile(values, min(q + 0.01, 1.0))
             assert lo <= got <= hi
+
+
+def test_cohort_paths_agree(spark, sf001):
+    """Broadcasting the cohort into the scan and rolling up the whole log agree."""
+    from deskmetrics.sources.tables import TicketTables
+    t = TicketTables.read(spark, sf001)
+    broadcast = tr.service_orders_frame(t, row_limit=10**9).collect()
+    full = tr.service_orders_frame(t, row_limit=0).collect()
+    assert sorted(broadcast) == sorted(full) and len(full) > 0
