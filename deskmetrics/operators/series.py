@@ -20,10 +20,19 @@ from deskmetrics.functions.expressions import truncate_total
 SEASON = 12
 
 
-def is_clean_bill() -> F.Column:
-    """A real bill with a total that is positive once truncated."""
-    total = truncate_total("total")
-    return (F.col("test_bill") == 0) & F.col("total").isNotNull() & (total > 0)
+def filter_real_bills(bills: DataFrame) -> DataFrame:
+    """Real bills only: ``test_bill = 0``; a null flag is dropped."""
+    return bills.where(F.col("test_bill").cast("int") == 0)
+
+
+def project_bill_columns(bills: DataFrame, keys=("account_recid",)) -> DataFrame:
+    """The series keys, ordering id, date, call count and total."""
+    return bills.select(*keys, "recid", "bill_date", "call_count", "total")
+
+
+def bill_date_to_timestamp(c="bill_date") -> F.Column:
+    """A bill date as a zone-free timestamp at midnight."""
+    return (F.col(c) if isinstance(c, str) else c).cast("timestamp_ntz")
 
 
 def exclusion_reason() -> F.Column:
@@ -35,10 +44,14 @@ def exclusion_reason() -> F.Column:
 
 
 def clean_bills(bills: DataFrame) -> DataFrame:
-    """Clean bills with the truncated whole-unit total."""
-    return (bills.where(is_clean_bill())
-            .select("account_recid", "recid", "bill_date", "call_count",
-                    truncate_total("total").alias("total")))
+    """Clean bills with the truncated whole-unit total.
+
+    Real bills, then the columns, then truncation toward zero, then the
+    positivity test on the truncated total - so 0.99 drops and 100.99
+    becomes 100.
+    """
+    real = project_bill_columns(filter_real_bills(bills).where(F.col("total").isNotNull()))
+    return real.withColumn("total", truncate_total("total")).where(F.col("total") > 0)
 
 
 def budget_series(bills: DataFrame) -> DataFrame:

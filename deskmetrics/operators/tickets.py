@@ -47,13 +47,33 @@ def distinct_activity(activity: DataFrame) -> DataFrame:
     return activity.distinct()
 
 
+def filter_activity_type(activity: DataFrame, activity_type: str = CREATED) -> DataFrame:
+    """Activity of exactly one type (case- and space-sensitive)."""
+    return activity.where(F.col("activity_type") == activity_type)
+
+
+def filter_lookback(activity: DataFrame, cutoff: F.Column) -> DataFrame:
+    """Activity at or after ``cutoff`` (see ``lookback_cutoff``); no upper bound."""
+    return activity.where(F.col("modified_date") >= cutoff)
+
+
 def recent_creations(activity: DataFrame, cutoff: F.Column) -> DataFrame:
     """Creation events at or after ``cutoff`` (inclusive, no upper bound).
 
     Both predicates reach the Parquet scan as pushed filters.
     """
-    return activity.where((F.col("activity_type") == CREATED) & (F.col("modified_date") >= cutoff)
-                          & F.col("service_desk_recid").isNotNull())
+    created = filter_activity_type(activity.where(F.col("service_desk_recid").isNotNull()), CREATED)
+    return filter_lookback(created, cutoff)
+
+
+def ticket_cohort(detail: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Rows whose ``sd_number`` is in ``numbers`` (a semi-join, never multiplying rows)."""
+    return detail.join(numbers.select("sd_number"), "sd_number", "left_semi")
+
+
+def filter_completed(orders: DataFrame) -> DataFrame:
+    """Tickets with minutes to completion (both milestones present)."""
+    return orders.where(F.col("completion_minutes").isNotNull())
 
 
 def ticket_numbers(service_desk: DataFrame) -> DataFrame:
@@ -72,7 +92,7 @@ def cohort_tickets(activity: DataFrame, service_desk: DataFrame, cutoff: F.Colum
     nums = ticket_numbers(service_desk)
     numbers = (nums.join(recent, nums.ticket_recid == recent.service_desk_recid, "left_semi")
                .select("sd_number").distinct())
-    return nums.join(numbers, "sd_number", "left_semi")
+    return ticket_cohort(nums, numbers)
 
 
 _SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
@@ -255,7 +275,7 @@ def weekly_means(orders: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Mean minutes to completion per completion week (and optional keys)."""
     from deskmetrics.functions.expressions import mean_minutes, week_ending
 
-    done = orders.where(F.col("completion_minutes").isNotNull())
+    done = filter_completed(orders)
     for b in by:
         done = done.where(F.col(b).isNotNull())
     done = done.withColumn("_us", micros_between("created_at", "completed_at"))
@@ -276,3 +296,27 @@ def fill_weekly_gaps(weekly: DataFrame) -> DataFrame:
     return (calendar.join(weekly, "week_end", "left")
             .select("week_end", F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets"),
                     "mean_minutes"))
+
+
+def pivot_milestones(first_times: DataFrame, types=None) -> DataFrame:
+    """Wide form of :func:`type_first_times`: one time column per activity type.
+
+    ``typeCreated`` and ``typeCompleted`` columns always come first.  Pass
+    ``types`` when they are known; otherwise the distinct stored types are
+    looked up first (a small aggregate - the type list, not the rows).
+    Spark resolves column names without regard to case, so a stored type
+    that differs from an earlier one only in case (``typecompleted``) gets
+    its column name suffixed ``#2``, ``#3``, ... and stays reachable.
+    """
+    if types is None:
+        types = [r[0] for r in first_times.select("activity_type").distinct().collect()]
+    # The two types the reports read claim their plain names first.
+    wanted = [CREATED, COMPLETED] + sorted(set(types) - {CREATED, COMPLETED})
+    seen: dict[str, int] = {}
+    columns = []
+    for t in wanted:
+        n = seen[t.lower()] = seen.get(t.lower(), 0) + 1
+        name = t if n == 1 else f"{t}#{n}"
+        # One long-form row per (number, type), so min() returns that row's time.
+        columns.append(F.min(F.when(F.col("activity_type") == t, F.col("first_time"))).alias(name))
+    return first_times.groupBy("sd_number").agg(*columns)

@@ -160,6 +160,12 @@ def ticket_first_attributes_report(spark: SparkSession, source) -> DataFrame:
     return ops.first_attributes_by_number(rollup, attrs)
 
 
+def pivot_milestones_report(spark: SparkSession, source, types=None) -> DataFrame:
+    """One row per ticket number, one column per stored activity type with its first time."""
+    t = TicketTables.read(spark, source)
+    return ops.pivot_milestones(ops.type_first_times(t.activity, t.service_desk), types)
+
+
 def ticket_type_first_times_report(spark: SparkSession, source) -> DataFrame:
     """Long-form pivot: first time, its id and event count per number and type."""
     t = TicketTables.read(spark, source)
@@ -389,6 +395,17 @@ SELECT sd_number,
   arg_min(department, recid) FILTER (WHERE department IS NOT NULL) AS department
 FROM detail GROUP BY sd_number"""
 
+# The wide pivot for the two types every ticket report reads (the query also
+# adds one column per other stored type).
+PIVOT_MILESTONES_CORE_SQL = """
+WITH act AS (SELECT DISTINCT a.recid, s.sd_number, a.activity_type, a.modified_date
+             FROM service_desk_activity a JOIN service_desk s ON a.service_desk_recid = s.recid
+             WHERE a.activity_type IS NOT NULL AND a.modified_date IS NOT NULL)
+SELECT sd_number,
+  arg_min(modified_date, recid) FILTER (WHERE activity_type = 'typeCompleted') AS typeCompleted,
+  arg_min(modified_date, recid) FILTER (WHERE activity_type = 'typeCreated') AS typeCreated
+FROM act GROUP BY sd_number"""
+
 TICKET_TYPE_FIRST_TIMES_SQL = """
 WITH act AS (SELECT DISTINCT a.recid, s.sd_number, a.activity_type, a.modified_date
              FROM service_desk_activity a JOIN service_desk s ON a.service_desk_recid = s.recid

@@ -61,14 +61,14 @@ def start_cost_stream(spark: SparkSession, lines: DataFrame, sink_dir: str, chec
     store = VersionedTable(spark, sink_dir, COST_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _, done = store.committed()
-        if str(batch_id) in done:
+        state = store.committed()
+        if str(batch_id) in state[1]:
             return
         path = f"{sink_dir.rstrip('/')}/_staging/batch={batch_id:012d}"
         batch.write.mode("overwrite").parquet(path)
         updates = spark.read.schema(COST_SCHEMA).parquet(path)
-        kept = store.read().join(updates.select(*KEYS), list(KEYS), "left_anti")
-        store.commit(kept.unionByName(updates), str(batch_id))
+        kept = store.read(state[0]).join(updates.select(*KEYS), list(KEYS), "left_anti")
+        store.commit(kept.unionByName(updates), str(batch_id), state=state)
 
     writer = (streaming_costs(lines).writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))

@@ -53,9 +53,6 @@ WEEKLY_STATE_SCHEMA = T.StructType([
     T.StructField("sum_micros", T.LongType()),
 ])
 
-_PARTS = ("created_recid", "created_at", "completed_recid", "completed_at")
-
-
 def _finish(df: DataFrame) -> DataFrame:
     return df.select("sd_number", "created_at", "completed_at",
                      minutes_between("created_at", "completed_at").alias("completion_minutes"),
@@ -86,7 +83,8 @@ def upsert_activity_batch(spark: SparkSession, store_dir: str, activity_batch: D
     ``None`` when this batch id was merged before.
     """
     store = VersionedTable(spark, store_dir, MILESTONE_SCHEMA)
-    latest, done = store.committed()
+    state = store.committed()
+    latest, done = state
     if str(batch_id) in done:
         return None
     stored = store.read(latest)
@@ -94,7 +92,7 @@ def upsert_activity_batch(spark: SparkSession, store_dir: str, activity_batch: D
     touched = stored.join(fresh.select("sd_number"), "sd_number", "left_semi")
     merged = combine_milestones(touched.unionByName(fresh))
     kept = stored.join(fresh.select("sd_number"), "sd_number", "left_anti")
-    return store.commit(kept.unionByName(merged), str(batch_id))
+    return store.commit(kept.unionByName(merged), str(batch_id), state=state)
 
 
 def read_milestones(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -151,13 +149,13 @@ def start_milestones_stream(spark: SparkSession, activity: DataFrame, service_de
     store = VersionedTable(spark, sink_dir, MILESTONE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _, done = store.committed()
-        if str(batch_id) in done:
+        state = store.committed()
+        if str(batch_id) in state[1]:
             return
         updates = _stage(_finish(batch), sink_dir, batch_id, MILESTONE_SCHEMA)
-        stored = store.read()
+        stored = store.read(state[0])
         kept = stored.join(updates.select("sd_number"), "sd_number", "left_anti")
-        store.commit(kept.unionByName(updates), str(batch_id))
+        store.commit(kept.unionByName(updates), str(batch_id), state=state)
 
     writer = (streaming_milestones(activity, service_desk).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
@@ -184,7 +182,8 @@ def start_weekly_completion_stream(spark: SparkSession, activity: DataFrame, ser
     store = VersionedTable(spark, sink_dir, MILESTONE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest, done = store.committed()
+        state = store.committed()
+        latest, done = state
         if str(batch_id) in done:
             return
         updates = _stage(_finish(batch), sink_dir, batch_id, MILESTONE_SCHEMA)
@@ -196,7 +195,7 @@ def start_weekly_completion_stream(spark: SparkSession, activity: DataFrame, ser
                       .agg(F.sum("tickets").alias("tickets"), F.sum("sum_micros").alias("sum_micros"))
                       .where(F.col("tickets") > 0))
         kept = stored.join(updates.select("sd_number"), "sd_number", "left_anti")
-        store.commit(kept.unionByName(updates), str(batch_id), extra={"weekly": new_weekly})
+        store.commit(kept.unionByName(updates), str(batch_id), extra={"weekly": new_weekly}, state=state)
 
     writer = (streaming_milestones(activity, service_desk).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))

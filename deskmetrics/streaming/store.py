@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_LATEST = object()
+
 LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
                            T.StructField("batch_id", T.StringType())])
 
@@ -54,22 +56,28 @@ class VersionedTable:
             return None, set()
         return max(r.version for r in rows), {r.batch_id for r in rows}
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at ``version`` (default: latest); empty before the first commit."""
-        if version is None:
+    def read(self, version=_LATEST) -> DataFrame:
+        """The table at ``version`` (default: the latest committed one).
+
+        ``None`` (no version committed yet) gives an empty table.
+        """
+        if version is _LATEST:
             version, _ = self.committed()
         if version is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
-    def commit(self, df: DataFrame, batch_id: str, extra: dict | None = None) -> int | None:
+    def commit(self, df: DataFrame, batch_id: str, extra: dict | None = None,
+               state: tuple[int | None, set] | None = None) -> int | None:
         """Write ``df`` (and optional companion tables) as the next version.
 
         ``extra`` maps a name to a DataFrame written beside the main table
-        under the same version, so several tables advance together.  Returns
-        the new version, or ``None`` when ``batch_id`` was already committed.
+        under the same version, so several tables advance together.
+        ``state`` is the caller's :meth:`committed` result, when it already
+        read the log for this merge.  Returns the new version, or ``None``
+        when ``batch_id`` was already committed.
         """
-        latest, done = self.committed()
+        latest, done = self.committed() if state is None else state
         if batch_id in done:
             return None
         version = 0 if latest is None else latest + 1
@@ -80,8 +88,8 @@ class VersionedTable:
         record.coalesce(1).write.mode("append").json(self._log_path())
         return version
 
-    def read_extra(self, name: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        if version is None:
+    def read_extra(self, name: str, schema: T.StructType, version=_LATEST) -> DataFrame:
+        if version is _LATEST:
             version, _ = self.committed()
         if version is None:
             return self.spark.createDataFrame([], schema)

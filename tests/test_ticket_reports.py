@@ -207,3 +207,11 @@ def test_cohort_paths_agree(spark, sf001):
     broadcast = tr.service_orders_frame(t, row_limit=10**9).collect()
     full = tr.service_orders_frame(t, row_limit=0).collect()
     assert sorted(broadcast) == sorted(full) and len(full) > 0
+
+
+def test_pivot_milestones_wide_form(spark, sf001):
+    wide = tr.pivot_milestones_report(spark, sf001)
+    assert {"typeCreated", "typeCompleted", "typeUpdated"} <= set(wide.columns)
+    compare(wide.select("sd_number", "typeCompleted", "typeCreated"), sf001, tr.PIVOT_MILESTONES_CORE_SQL)
+    given = tr.pivot_milestones_report(spark, sf001, types=["typeCreated"])
+    assert given.columns == ["sd_number", "typeCreated", "typeCompleted"]
