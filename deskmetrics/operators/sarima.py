@@ -344,3 +344,34 @@ def forecast_group(horizon: int, coefficients: dict | None = None, min_obs: int
                              "forecast": values})
 
     return run
+
+
+def holdout_group(horizon: int):
+    """A task scoring the model on one series' last ``horizon`` values.
+
+    The model is fitted on everything before them and forecasts them; the
+    output has the fit status, the mean absolute error and mean absolute
+    percentage error of the forecast, and the mean absolute error of the
+    seasonal naive forecast (the value twelve steps earlier) for scale.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = _ordered_values(pdf)
+        key = pdf["series_key"].iloc[0]
+        n_train = max(len(y) - horizon, 0)
+        row = {"series_key": key, "n_train": n_train, "status": STATUS_SHORT,
+               "mae": None, "mape": None, "naive_mae": None}
+        if n_train >= MIN_OBS:
+            train, test = y[:n_train], y[n_train:]
+            naive = np.array([y[n_train + k - SEASON] for k in range(horizon)])
+            row["naive_mae"] = float(np.mean(np.abs(test - naive)))
+            r = fit(train)
+            row["status"] = r["status"]
+            if r["status"] == STATUS_OK:
+                pred = forecast(train, r["ar"], r["ma1"], r["ma2"], r["sma"], r["intercept"], horizon)
+                row["mae"] = float(np.mean(np.abs(test - pred)))
+                nonzero = test != 0
+                row["mape"] = float(np.mean(np.abs((test - pred)[nonzero] / test[nonzero]))) if nonzero.any() else None
+        return pd.DataFrame([row])
+
+    return run

@@ -89,6 +89,18 @@ def forecast_series(df: DataFrame, key: str, order, value: str, horizon: int = H
     return out.withColumnRenamed("series_key", key)
 
 
+def holdout_series(df: DataFrame, key: str, order, value: str, horizon: int = HORIZON) -> DataFrame:
+    """Score the model per series on its last ``horizon`` values (one row per key)."""
+    key_type = df.schema[key].dataType
+    schema = T.StructType([
+        T.StructField("series_key", key_type), T.StructField("n_train", T.LongType()),
+        T.StructField("status", T.StringType()), T.StructField("mae", T.DoubleType()),
+        T.StructField("mape", T.DoubleType()), T.StructField("naive_mae", T.DoubleType())])
+    out = _as_series(df, key, order, value).groupBy("series_key").applyInPandas(
+        sarima.holdout_group(int(horizon)), schema)
+    return out.withColumnRenamed("series_key", key)
+
+
 # ---------------------------------------------------------------- frames
 
 
@@ -180,6 +192,20 @@ def billing_forecast_report(spark: SparkSession, source, horizon: int = HORIZON)
         forecast_rows(clean, f).drop("step_ahead"))
 
 
+def forecast_holdout_accuracy_report(spark: SparkSession, source, horizon: int = HORIZON) -> DataFrame:
+    """Held-out accuracy of the bill forecast per account.
+
+    Each account's clean series is fitted without its last ``horizon``
+    bills, which are then forecast and compared with the actual totals.
+    ``naive_mae`` is the error of repeating the value twelve bills earlier,
+    a yardstick for ``mae``.  Accounts with fewer than 36 training bills
+    get the status ``too_short``.
+    """
+    clean = ops.clean_bills(read_bills(spark, source))
+    return holdout_series(clean, "account_recid", ["bill_date", "recid"], "total", horizon).select(
+        "account_recid", "n_train", "status", "mae", "mape", "naive_mae")
+
+
 def category_cost_forecast_report(spark: SparkSession, source, horizon: int = HORIZON) -> DataFrame:
     """Twelve months of positive cost forecast per revenue category.
 

@@ -188,3 +188,26 @@ REFERENCE = [
 @pytest.mark.parametrize("report,sql", REFERENCE, ids=[f.__name__ for f, _ in REFERENCE])
 def test_matches_reference_sql(spark, sf001, report, sql):
     assert compare(report(spark, sf001), sf001, sql, rel=1e-9) > 0
+
+
+def test_holdout_scores_a_predictable_series():
+    """Trend, season and small noise: the model beats repeating last year's value."""
+    rng = np.random.default_rng(21)
+    t = np.arange(84)
+    season = np.sin(2 * np.pi * t / 12) * 80
+    y = 1000 + 12 * t + season + rng.normal(0, 3, len(t))
+    import pandas as pd
+    out = sarima.holdout_group(12)(pd.DataFrame({"series_key": 1, "o0": t, "y": y}))
+    row = out.iloc[0]
+    assert row["status"] == "ok" and row["n_train"] == 72
+    assert row["mae"] < row["naive_mae"]
+    assert row["mape"] < 0.02
+
+
+def test_holdout_job_covers_every_account(spark, sf0001):
+    rows = fr.forecast_holdout_accuracy_report(spark, sf0001).collect()
+    accounts = {r.account_recid for r in fr.last_bill_date_report(spark, sf0001).collect()}
+    assert {r.account_recid for r in rows} == accounts
+    for r in rows:
+        assert (r.status == "too_short") == (r.n_train < 36)
+        assert (r.mae is not None) == (r.status == "ok")
