@@ -78,9 +78,10 @@ def upsert_activity_batch(spark: SparkSession, store_dir: str, activity_batch: D
                           service_desk: DataFrame, batch_id: str) -> int | None:
     """Merge one activity batch into the stored milestones table.
 
-    Only numbers present in the batch are recombined; the rest of the
-    stored table passes through.  Returns the committed version, or
-    ``None`` when this batch id was merged before.
+    The stored rows and the batch's partial rows are combined in one
+    aggregation by number (one shuffle); a number the batch does not touch
+    has a single row, which passes through unchanged.  Returns the
+    committed version, or ``None`` when this batch id was merged before.
     """
     store = VersionedTable(spark, store_dir, MILESTONE_SCHEMA)
     state = store.committed()
@@ -89,10 +90,8 @@ def upsert_activity_batch(spark: SparkSession, store_dir: str, activity_batch: D
         return None
     stored = store.read(latest)
     fresh = batch_milestones(activity_batch, service_desk)
-    touched = stored.join(fresh.select("sd_number"), "sd_number", "left_semi")
-    merged = combine_milestones(touched.unionByName(fresh))
-    kept = stored.join(fresh.select("sd_number"), "sd_number", "left_anti")
-    return store.commit(kept.unionByName(merged), str(batch_id), state=state)
+    merged = combine_milestones(stored.unionByName(fresh))
+    return store.commit(merged, str(batch_id), state=state)
 
 
 def read_milestones(spark: SparkSession, store_dir: str) -> DataFrame:
