@@ -268,11 +268,16 @@ def forecast(y: np.ndarray, phi: float, ma1: float, ma2: float, sma: float,
     w = difference(y)
     m = len(w)
     mu = intercept / (1.0 - phi)
-    g = arma_autocov(phi, ma_polynomial(ma1, ma2, sma), m + horizon)
-    c_oo = _toeplitz(g, m)
-    i = np.arange(m)
-    c_fo = g[(m + np.arange(horizon))[:, None] - i[None, :]]
-    wf = mu + c_fo @ np.linalg.solve(c_oo, w - mu)
+    if ma1 == 0.0 and ma2 == 0.0 and sma == 0.0:
+        # Pure AR(1): the conditional mean depends on the last value only.
+        # The direct form also avoids rounding from the covariance solve.
+        wf = mu + phi ** np.arange(1, horizon + 1, dtype=float) * (w[-1] - mu)
+    else:
+        g = arma_autocov(phi, ma_polynomial(ma1, ma2, sma), m + horizon)
+        c_oo = _toeplitz(g, m)
+        i = np.arange(m)
+        c_fo = g[(m + np.arange(horizon))[:, None] - i[None, :]]
+        wf = mu + c_fo @ np.linalg.solve(c_oo, w - mu)
     ext = list(y)
     for h in range(horizon):
         t = n + h

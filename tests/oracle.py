@@ -51,7 +51,7 @@ def _close(a, b, rel=1e-9, abs_=1e-6):
     return a == b
 
 
-def compare(spark_df, root: str, sql: str, rel=1e-9):
+def compare(spark_df, root: str, sql: str, rel=1e-9, exact: bool = False):
     """Assert the two results hold the same multiset of rows (floats within tolerance)."""
     cols, expected = duckdb_rows(root, sql)
     got_rows = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
@@ -63,5 +63,5 @@ def compare(spark_df, root: str, sql: str, rel=1e-9):
     for g, e in zip(got_rows, exp_rows):
         assert len(g) == len(e)
         for a, b in zip(g, e):
-            assert _close(a, b, rel), (g, e)
+            assert (a == b) if exact else _close(a, b, rel), (g, e)
     return len(got_rows)

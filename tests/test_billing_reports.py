@@ -101,4 +101,4 @@ REFERENCE = [
 
 @pytest.mark.parametrize("report,sql", REFERENCE, ids=[f.__name__ for f, _ in REFERENCE])
 def test_matches_reference_sql(spark, sf001, report, sql):
-    assert compare(report(spark, sf001), sf001, sql) > 0
+    assert compare(report(spark, sf001), sf001, sql, exact=True) > 0
