@@ -110,13 +110,15 @@ def broadcast_row_limit(spark, bytes_per_row: int = 64) -> int:
 def rollup_for_tickets(activity: DataFrame, tickets: DataFrame, row_limit: int | None = None) -> DataFrame:
     """Per-ticket rollup of the activity of the given tickets only.
 
-    The ticket set is counted first.  When it provably fits the broadcast
+    The ticket set is checkpointed and counted first.  When it provably fits the broadcast
     budget it is broadcast into the activity scan, so only the cohort's
     rows are aggregated and shuffled.  Otherwise the whole log is rolled up
     with map-side partial aggregation (which absorbs hot tickets) and the
     result is joined to the ticket set at ticket grain.
     """
-    ids = tickets.select("ticket_recid")
+    # Materialised once in the shared checkpoint folder: the count below and
+    # the query then read the same small result instead of recomputing it.
+    ids = tickets.select("ticket_recid").checkpoint(eager=True)
     limit = broadcast_row_limit(activity.sparkSession) if row_limit is None else row_limit
     if ids.count() <= limit:
         scoped = activity.join(F.broadcast(ids.withColumnRenamed("ticket_recid", "service_desk_recid")),
@@ -240,16 +242,17 @@ def first_attributes_by_number(rollup: DataFrame, attributes: DataFrame) -> Data
 def activity_detail(activity: DataFrame, attributes: DataFrame) -> DataFrame:
     """Every activity row joined to its ticket's number and attributes.
 
-    Copies of a row are removed first with a shuffle on the activity id,
-    which spreads evenly even when one ticket is hot; the join to ticket
-    attributes then runs on the ticket id, where adaptive execution splits
-    the hot ticket's partition.
+    The join runs first, so a small ticket set (a cohort) filters the scan
+    before anything is shuffled; with a large set adaptive execution splits
+    the hot ticket's join partition.  Copies of a row then give identical
+    output rows and are removed by a distinct keyed on the activity id,
+    which spreads evenly whatever the ticket.
     """
-    a = distinct_activity(activity.select("recid", "service_desk_recid", "activity_type",
-                                          "modified_date"))
-    return (a.join(attributes, a.service_desk_recid == attributes.ticket_recid)
-            .select(F.col("recid").alias("activity_recid"), "sd_number", "activity_type",
-                    "modified_date", *ATTRIBUTES))
+    a = activity.select("recid", "service_desk_recid", "activity_type", "modified_date")
+    joined = (a.join(attributes, a.service_desk_recid == attributes.ticket_recid)
+              .select(F.col("recid").alias("activity_recid"), "sd_number", "activity_type",
+                      "modified_date", *ATTRIBUTES))
+    return joined.distinct()
 
 
 def type_first_times(activity: DataFrame, service_desk: DataFrame) -> DataFrame:
@@ -320,3 +323,11 @@ def pivot_milestones(first_times: DataFrame, types=None) -> DataFrame:
         # One long-form row per (number, type), so min() returns that row's time.
         columns.append(F.min(F.when(F.col("activity_type") == t, F.col("first_time"))).alias(name))
     return first_times.groupBy("sd_number").agg(*columns)
+
+
+def stored_types(activity: DataFrame) -> list[str]:
+    """Distinct activity types of typed, timed rows (a one-column scan)."""
+    rows = (activity.where(F.col("activity_type").isNotNull() & F.col("modified_date").isNotNull()
+                           & F.col("service_desk_recid").isNotNull())
+            .select("activity_type").distinct().collect())
+    return [r[0] for r in rows]
