@@ -27,6 +27,7 @@ from deskmetrics.functions.expressions import (
     micros_between,
     minutes_between,
 )
+from deskmetrics.session import shared_checkpoint_dir
 
 ATTRIBUTES = ("source", "last_name", "department")
 
@@ -118,6 +119,9 @@ def rollup_for_tickets(activity: DataFrame, tickets: DataFrame, row_limit: int |
     """
     # Materialised once in the shared checkpoint folder: the count below and
     # the query then read the same small result instead of recomputing it.
+    sc = activity.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_checkpoint_dir(activity.sparkSession))
     ids = tickets.select("ticket_recid").checkpoint(eager=True)
     limit = broadcast_row_limit(activity.sparkSession) if row_limit is None else row_limit
     if ids.count() <= limit:
