@@ -137,7 +137,7 @@ def yoy_growth_all_periods_report(spark: SparkSession, source) -> DataFrame:
     return yoy_growth_all_periods_frame(read_bill_details(spark, source))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected SQL
 # DuckDB SQL over the raw tables for the default parameters (May 2020).
 
 _LINES_SQL = """

@@ -225,7 +225,7 @@ def category_cost_forecast_report(spark: SparkSession, source, horizon: int = HO
                     (target % 12 + 1).cast("int").alias("bill_month"), "forecast"))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected SQL
 # DuckDB SQL over the raw tables for the default parameters.
 
 _SERIES_SQL = """

@@ -98,7 +98,7 @@ def bill_quarantine_report(spark: SparkSession, source, side_dir: str | None = N
     return spark.read.parquet(path)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected SQL
 
 TICKET_JOIN_QUARANTINE_SQL = """
 WITH j AS (

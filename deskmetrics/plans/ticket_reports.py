@@ -257,7 +257,7 @@ def completion_time_quantiles_by_source_report(spark: SparkSession, source,
                 F.col("_q")[1].alias("p90_minutes")))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected SQL
 # DuckDB SQL over the raw tables (registered as views under their names)
 # stating what the reports return for the default parameters.
 

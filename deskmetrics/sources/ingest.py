@@ -133,7 +133,7 @@ def bill_period_reload_report(spark: SparkSession, source, periods=DEFAULT_RELOA
     return reload_bill_periods(spark, source, periods)
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected SQL
 
 INGEST_TICKET_TABLES_SQL = """
 SELECT 'service_desk' AS table_name, count(*) AS rows_read, count(*) AS rows_written FROM service_desk

@@ -1,4 +1,4 @@
-"""Year-over-year billing reports: worked cases and DuckDB reference results."""
+"""Year-over-year billing reports: worked cases and the equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
     assert sorted(shuffled.collect()) == base
 
 
-REFERENCE = [
+EXPECTED_SQL = [
     (br.cost_by_category_report, br.COST_BY_CATEGORY_SQL),
     (br.yoy_category_change_report, br.YOY_CATEGORY_CHANGE_SQL),
     (br.yoy_total_growth_report, br.YOY_TOTAL_GROWTH_SQL),
@@ -99,6 +99,6 @@ REFERENCE = [
 ]
 
 
-@pytest.mark.parametrize("report,sql", REFERENCE, ids=[f.__name__ for f, _ in REFERENCE])
-def test_matches_reference_sql(spark, sf001, report, sql):
+@pytest.mark.parametrize("report,sql", EXPECTED_SQL, ids=[f.__name__ for f, _ in EXPECTED_SQL])
+def test_matches_expected_sql(spark, sf001, report, sql):
     assert compare(report(spark, sf001), sf001, sql, exact=True) > 0

@@ -175,7 +175,7 @@ def test_billing_forecast_report_shape(spark, sf0001):
         assert sorted(r.step for r in rs) == list(range(1, len(rs) + 1))
 
 
-REFERENCE = [
+EXPECTED_SQL = [
     (fr.budget_series_report, fr.BUDGET_SERIES_SQL),
     (fr.seasonal_difference_report, fr.SEASONAL_DIFFERENCE_SQL),
     (fr.last_bill_date_report, fr.LAST_BILL_DATE_SQL),
@@ -185,8 +185,8 @@ REFERENCE = [
 ]
 
 
-@pytest.mark.parametrize("report,sql", REFERENCE, ids=[f.__name__ for f, _ in REFERENCE])
-def test_matches_reference_sql(spark, sf001, report, sql):
+@pytest.mark.parametrize("report,sql", EXPECTED_SQL, ids=[f.__name__ for f, _ in EXPECTED_SQL])
+def test_matches_expected_sql(spark, sf001, report, sql):
     assert compare(report(spark, sf001), sf001, sql, exact=True) > 0
 
 

@@ -13,7 +13,7 @@ from deskmetrics.sources import ingest
 from deskmetrics.sources.tables import SchemaError, read_table
 
 
-def test_ticket_quarantine_matches_reference_and_writes_side_tables(spark, sf001, scratch):
+def test_ticket_quarantine_matches_expected_sql_and_writes_side_tables(spark, sf001, scratch):
     side = os.path.join(scratch, "side")
     q = quarantine.ticket_join_quarantine_report(spark, sf001, side)
     compare(q, sf001, quarantine.TICKET_JOIN_QUARANTINE_SQL)
@@ -24,7 +24,7 @@ def test_ticket_quarantine_matches_reference_and_writes_side_tables(spark, sf001
     assert orphans.count() == expected
 
 
-def test_bill_quarantine_matches_reference(spark, sf001, scratch):
+def test_bill_quarantine_matches_expected_sql(spark, sf001, scratch):
     compare(quarantine.bill_quarantine_report(spark, sf001, scratch), sf001, quarantine.BILL_QUARANTINE_SQL)
 
 

@@ -1,4 +1,4 @@
-"""Ticket reports: hand-worked cases and DuckDB reference results."""
+"""Ticket reports: hand-worked cases and the equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -144,7 +144,7 @@ def test_fractional_days_and_inclusive_cutoff(spark, worked):
     assert "T5" in {r.sd_number for r in rows}
 
 
-REFERENCE = [
+EXPECTED_SQL = [
     (tr.service_orders_report, tr.SERVICE_ORDERS_SQL),
     (tr.recent_ticket_numbers_report, tr.RECENT_TICKET_NUMBERS_SQL),
     (tr.ticket_activity_detail_report, tr.TICKET_ACTIVITY_DETAIL_SQL),
@@ -163,12 +163,12 @@ REFERENCE = [
 ]
 
 
-@pytest.mark.parametrize("report,sql", REFERENCE, ids=[f.__name__ for f, _ in REFERENCE])
-def test_matches_reference_sql(spark, sf001, report, sql):
+@pytest.mark.parametrize("report,sql", EXPECTED_SQL, ids=[f.__name__ for f, _ in EXPECTED_SQL])
+def test_matches_expected_sql(spark, sf001, report, sql):
     assert compare(report(spark, sf001), sf001, sql, exact=True) >= 0
 
 
-def test_odd_tables_match_reference(spark, data_dir):
+def test_odd_tables_match_expected_sql(spark, data_dir):
     odd = os.path.join(data_dir, "odd")
     compare(tr.service_orders_report(spark, odd), odd, tr.SERVICE_ORDERS_SQL)
     compare(tr.ticket_type_first_times_report(spark, odd), odd, tr.TICKET_TYPE_FIRST_TIMES_SQL)
