@@ -6,8 +6,9 @@ completion by lowest activity id) current:
 * :func:`upsert_activity_batch` merges one batch of activity into a stored
   table - any split of the log, in any order, repeats allowed;
 * :func:`start_milestones_stream` reads activity as a Structured Stream,
-  keeps the aggregate in Spark's checkpointed state store and upserts the
-  changed numbers into a sink table in every micro-batch;
+  keeps per-ticket milestones in Spark's checkpointed state store and, in
+  every micro-batch, looks up the changed tickets' numbers and upserts
+  those numbers into a sink table;
 * :func:`start_weekly_completion_stream` does the same and also maintains
   the weekly trend, withdrawing a number's earlier contribution when its
   milestones change.
@@ -109,26 +110,49 @@ def read_activity_stream(spark: SparkSession, path: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-def streaming_milestones(activity: DataFrame, service_desk: DataFrame) -> DataFrame:
-    """Running per-number milestones of an activity stream (update mode).
+TICKET_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("ticket_recid", T.LongType()),
+    T.StructField("created_recid", T.LongType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("completed_recid", T.LongType()),
+    T.StructField("completed_at", T.TimestampNTZType()),
+])
+
 
-    The stream is joined to the static ticket table and aggregated by
-    number; state is one row per number, and no watermark is set, so late
-    rows are never dropped.
+def streaming_ticket_milestones(activity: DataFrame) -> DataFrame:
+    """Running per-ticket milestones of an activity stream (update mode).
+
+    The state is keyed by ticket id and the stream is never joined: the
+    ticket-number lookup happens per micro-batch, for the changed tickets
+    only.  No watermark is set, so late rows are never dropped.
     """
     timed = F.col("activity_type").isNotNull() & F.col("modified_date").isNotNull()
     a = activity.where(timed & F.col("service_desk_recid").isNotNull())
-    nums = service_desk.select(F.col("recid").alias("service_desk_recid"), "sd_number")
-    j = a.join(nums, "service_desk_recid")
     created = F.col("activity_type") == CREATED
     completed = F.col("activity_type") == COMPLETED
-    return j.groupBy("sd_number").agg(
+    return a.groupBy(F.col("service_desk_recid").alias("ticket_recid")).agg(
         F.min(F.when(created, F.col("recid"))).alias("created_recid"),
         F.min_by("modified_date", F.when(created, F.col("recid"))).alias("created_at"),
         F.min(F.when(completed, F.col("recid"))).alias("completed_recid"),
         F.min_by("modified_date", F.when(completed, F.col("recid"))).alias("completed_at"))
 
 
+def _merge_changed(stored: DataFrame, changed_tickets: DataFrame, service_desk: DataFrame):
+    """New milestone rows for the numbers whose tickets changed.
+
+    The changed tickets (a micro-batch's worth) are joined to their numbers
+    - the small side is broadcast, the ticket table is only scanned - and
+    combined with the stored rows of those numbers; stored values can only
+    be undercut, never raised, so the minimum of both is the new value.
+    Returns ``(previous rows of the touched numbers, their new rows)``.
+    """
+    partial = (changed_tickets.join(ops.ticket_numbers(service_desk), "ticket_recid")
+               .select("sd_number", "created_recid", "created_at", "completed_recid", "completed_at"))
+    previous = stored.join(partial.select("sd_number"), "sd_number", "left_semi")
+    fresh = combine_milestones(previous.select(*partial.columns).unionByName(partial))
+    return previous, fresh
+
+
 def _stage(batch: DataFrame, sink_dir: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """Write a micro-batch's output once and read it back.
 
@@ -151,12 +175,13 @@ def start_milestones_stream(spark: SparkSession, activity: DataFrame, service_de
         state = store.committed()
         if str(batch_id) in state[1]:
             return
-        updates = _stage(_finish(batch), sink_dir, batch_id, MILESTONE_SCHEMA)
+        changed = _stage(batch, sink_dir, batch_id, TICKET_PARTIAL_SCHEMA)
         stored = store.read(state[0])
-        kept = stored.join(updates.select("sd_number"), "sd_number", "left_anti")
-        store.commit(kept.unionByName(updates), str(batch_id), state=state)
+        _, fresh = _merge_changed(stored, changed, service_desk)
+        kept = stored.join(fresh.select("sd_number"), "sd_number", "left_anti")
+        store.commit(kept.unionByName(fresh), str(batch_id), state=state)
 
-    writer = (streaming_milestones(activity, service_desk).writeStream.outputMode("update")
+    writer = (streaming_ticket_milestones(activity).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -185,18 +210,18 @@ def start_weekly_completion_stream(spark: SparkSession, activity: DataFrame, ser
         latest, done = state
         if str(batch_id) in done:
             return
-        updates = _stage(_finish(batch), sink_dir, batch_id, MILESTONE_SCHEMA)
+        changed = _stage(batch, sink_dir, batch_id, TICKET_PARTIAL_SCHEMA)
         stored = store.read(latest)
         weekly = store.read_extra("weekly", WEEKLY_STATE_SCHEMA, latest)
-        previous = stored.join(updates.select("sd_number"), "sd_number", "left_semi")
-        delta = _week_contributions(previous, -1).unionByName(_week_contributions(updates, 1))
+        previous, fresh = _merge_changed(stored, changed, service_desk)
+        delta = _week_contributions(previous, -1).unionByName(_week_contributions(fresh, 1))
         new_weekly = (weekly.unionByName(delta).groupBy("week_end")
                       .agg(F.sum("tickets").alias("tickets"), F.sum("sum_micros").alias("sum_micros"))
                       .where(F.col("tickets") > 0))
-        kept = stored.join(updates.select("sd_number"), "sd_number", "left_anti")
-        store.commit(kept.unionByName(updates), str(batch_id), extra={"weekly": new_weekly}, state=state)
+        kept = stored.join(fresh.select("sd_number"), "sd_number", "left_anti")
+        store.commit(kept.unionByName(fresh), str(batch_id), extra={"weekly": new_weekly}, state=state)
 
-    writer = (streaming_milestones(activity, service_desk).writeStream.outputMode("update")
+    writer = (streaming_ticket_milestones(activity).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
