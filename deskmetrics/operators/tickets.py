@@ -214,18 +214,19 @@ def milestones_by_number(rollup: DataFrame, service_desk: DataFrame) -> DataFram
 def orders_by_number(rollup: DataFrame, attributes: DataFrame) -> DataFrame:
     """One row per ticket number with milestones and first attributes.
 
-    ``attributes`` is :func:`ticket_attributes` with ``how="left"`` for the
-    tickets in scope (a cohort).  Milestones and attributes come only from
-    linked tickets, and a number appears only if a linked ticket has a
-    typed, timed row.  One aggregation by number does it all.
+    ``attributes`` is :func:`ticket_attributes` (inner joins) for the
+    tickets in scope, so only tickets whose source, requester and
+    department all match contribute; a number appears only if one of them
+    has a typed, timed row.  One aggregation by number does it all.  With
+    inner joins the planner can broadcast a small ticket set against the
+    requester table instead of shuffling the requesters.
     """
     t = rollup.join(attributes, "ticket_recid")
-    linked = F.col("linked")
     out = t.groupBy("sd_number").agg(
-        F.bool_or(linked & F.col("has_timed")).alias("_detail"),
-        F.min_by("created_at", F.when(linked, F.col("created_recid"))).alias("created_at"),
-        F.min_by("completed_at", F.when(linked, F.col("completed_recid"))).alias("completed_at"),
-        *[_first_by_recid(a, "first_recid", linked).alias(a) for a in ATTRIBUTES],
+        F.bool_or("has_timed").alias("_detail"),
+        F.min_by("created_at", "created_recid").alias("created_at"),
+        F.min_by("completed_at", "completed_recid").alias("completed_at"),
+        *[_first_by_recid(a, "first_recid").alias(a) for a in ATTRIBUTES],
     )
     out = out.where(F.col("_detail"))
     return _minutes(out).select("sd_number", "created_at", "completed_at", *ATTRIBUTES,
