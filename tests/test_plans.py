@@ -35,3 +35,10 @@ def test_no_python_in_relational_reports(spark, sf001):
                tr.ticket_activity_detail_report(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_small_cohort_is_broadcast_into_the_activity_scan(spark, sf001):
+    plan = _plan(tr.service_orders_report(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    # The whole activity log is never sort-merge joined for a 30-day report.
+    assert "SortMergeJoin" not in plan
