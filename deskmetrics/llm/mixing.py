@@ -66,7 +66,8 @@ def mix(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None,
     exponent = find_exponent(shares, max_repeats, entropy) if total else 1.0
     least = shares.agg(F.min(F.pow("share", F.lit(exponent - 1)))).first()[0] or 1.0
     sources = totals.withColumn("seen", F.coalesce(
-        F.when(F.col("all") > 0, F.pow(F.col("all") / F.lit(max(total, 1)), F.lit(exponent - 1)) / F.lit(least)), F.lit(1.0)))
+        F.when(F.col("all") > 0, F.round(F.pow(F.col("all") / F.lit(max(total, 1)), F.lit(exponent - 1)) / F.lit(least), 6)),
+        F.lit(1.0)))
 
     n_blocks = -(-max(total, 1) // BLOCK)
     block = F.pmod("place", F.lit(n_blocks))
@@ -74,7 +75,7 @@ def mix(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None,
         F.xxhash64(F.lit(seed), "mix_pass", "block"), "block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = rows.groupBy("source", block.alias("block")).agg(F.sum("n").alias("n"))
     s, b = sources.alias("s"), blocks.alias("b")
-    passes = F.ceil(F.round("s.seen", 6)).cast("int")
+    passes = F.ceil("s.seen").cast("int")
     plan = (b.join(s, F.col("b.source").eqNullSafe(F.col("s.source")))
             .select("b.source", "b.block", "b.n", "s.all", "s.seen", F.explode(F.sequence(F.lit(0), passes - 1)).alias("mix_pass"))
             .withColumn("before", F.coalesce(F.sum("n").over(in_pass), F.lit(0)))
