@@ -38,11 +38,12 @@ def minutes_between(start, end) -> Column:
 def mean_minutes(micros) -> Column:
     """Mean of a microsecond column in minutes, summed exactly before dividing.
 
-    Summing whole microseconds as integers keeps the result independent of
-    partitioning and row order, which a floating-point ``avg`` is not.
+    Summing whole microseconds as decimals keeps the result independent of
+    partitioning and row order, which a floating-point ``avg`` is not, and
+    cannot overflow as 64-bit integers do.
     """
     m = col(micros)
-    return F.try_divide(F.sum(m).cast("double"), F.count(m).cast("double")) / F.lit(MICROS_PER_MINUTE)
+    return F.try_divide(F.sum(m.cast("decimal(20,0)")).cast("double"), F.count(m).cast("double")) / F.lit(MICROS_PER_MINUTE)
 
 
 def week_ending(ts) -> Column:

@@ -206,6 +206,7 @@ _STARTS = (
     (0.0, 0.0, 0.0, 0.0),
     (0.55, 0.0, 0.0, -0.55),
     (-0.55, 0.55, 0.0, -0.55),
+    (0.65, 1.5, 0.0, -0.35),
 )
 
 
@@ -231,14 +232,11 @@ def fit(y: np.ndarray) -> dict:
             res = profile_loglik(ws, phi, ma_polynomial(ma1, ma2, sma), design)
             return np.inf if res is None else -res[0]
 
-        # Several starts guard against local optima; when the first two
-        # agree the third is skipped.
-        best_u, best_f, found = None, np.inf, []
-        for i, start in enumerate(_STARTS):
-            if i == 2 and abs(found[0] - found[1]) < 1e-3:
-                break
+        # Every start is tried: several often share a local optimum that
+        # another one surpasses.
+        best_u, best_f = None, np.inf
+        for start in _STARTS:
             u, fu = bfgs(objective, np.array(start))
-            found.append(fu)
             if fu < best_f:
                 best_u, best_f = u, fu
         if best_u is None or not np.isfinite(best_f):
@@ -316,6 +314,27 @@ def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([row])
 
 
+def fit_and_forecast_group(horizon: int):
+    """A task that fits one series and forecasts it, with the coefficients on every row.
+
+    ``coefficients`` holds intercept, ar, ma1, ma2, seasonal ma and sigma2.  A
+    series without a fit yields one row with its status and a null ``step_ahead``.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = _ordered_values(pdf)
+        r = fit(y)
+        row = {"series_key": pdf["series_key"].iloc[0], "n_obs": len(y), "status": r["status"]}
+        if r["status"] != STATUS_OK:
+            return pd.DataFrame([{**row, "step_ahead": None, "forecast": None, "coefficients": None}])
+        values = forecast(y, r["ar"], r["ma1"], r["ma2"], r["sma"], r["intercept"], horizon)
+        coefficients = [float(r[c]) for c in ("intercept", "ar", "ma1", "ma2", "sma", "sigma2")]
+        return pd.DataFrame([{**row, "step_ahead": k, "forecast": float(v), "coefficients": coefficients}
+                             for k, v in enumerate(values, 1)])
+
+    return run
+
+
 def forecast_group(horizon: int, coefficients: dict | None = None, min_obs: int = SEASON + 2):
     """A task that forecasts one series ``horizon`` steps ahead.
 

@@ -10,14 +10,17 @@ series' origin.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskmetrics.operators import billing as billing_ops
 from deskmetrics.operators import sarima
 from deskmetrics.operators import series as ops
+from deskmetrics.session import shared_checkpoint_dir
 from deskmetrics.sources.tables import read_bill_details, read_bills
 
 # Workers receive the model code with the task, so they need not have this
@@ -50,12 +53,12 @@ def _as_series(df: DataFrame, key: str, order, value: str) -> DataFrame:
     Model fitting is CPU-bound while the series rows are tiny, so adaptive
     execution would coalesce a planner-inserted shuffle into a handful of
     partitions.  An explicit hash repartition by the series key (which
-    adaptive execution keeps) gives one partition per core, and the grouped
+    adaptive execution keeps) gives as many partitions as the session shuffles into, and the grouped
     task reuses that partitioning without a second shuffle.  Rows are
     ordered inside the task, by the ``order`` columns.
     """
     order = [order] if isinstance(order, str) else list(order)
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (df.select(F.col(key).alias("series_key"),
                       *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                       F.col(value).cast("double").alias("y"))
@@ -101,6 +104,21 @@ def holdout_series(df: DataFrame, key: str, order, value: str, horizon: int = HO
     return out.withColumnRenamed("series_key", key)
 
 
+def recorded(forecasts: DataFrame, key: str, name: str, status_dir: str | None = None) -> DataFrame:
+    """Store the forecasts with their fit status, and return them as stored.
+
+    Every series is fitted once.  ``<status_dir>/forecasts`` holds the rows and
+    ``<status_dir>/status`` one row per series: its key, ``n_obs`` and ``status``.  By default
+    the folder is a new one below the cluster's shared checkpoint folder.
+    """
+    spark = forecasts.sparkSession
+    folder = status_dir or f"{shared_checkpoint_dir(spark)}/deskmetrics_fits/{name}-{uuid.uuid4().hex}"
+    forecasts.write.mode("overwrite").parquet(f"{folder}/forecasts")
+    stored = spark.read.schema(forecasts.schema).parquet(f"{folder}/forecasts")
+    stored.select(key, "n_obs", "status").distinct().write.mode("overwrite").parquet(f"{folder}/status")
+    return stored
+
+
 # ---------------------------------------------------------------- frames
 
 
@@ -179,15 +197,18 @@ def bill_history_with_forecast_report(spark: SparkSession, source, ar: float = 0
         forecast_rows(clean, f).drop("step_ahead"))
 
 
-def billing_forecast_report(spark: SparkSession, source, horizon: int = HORIZON) -> DataFrame:
+def billing_forecast_report(spark: SparkSession, source, horizon: int = HORIZON,
+                            status_dir: str | None = None) -> DataFrame:
     """History plus twelve forecast months per account from its own fitted model.
 
     The clean series feeds both the fit and the forecast; accounts that are
-    too short or fail to fit keep their history rows only.
+    too short or fail to fit keep their history rows only; :func:`recorded`
+    stores every account's fit status.
     """
     bills = read_bills(spark, source)
     clean = ops.clean_bills(bills)
-    f = forecast_series(clean, "account_recid", ["bill_date", "recid"], "total", horizon)
+    f = recorded(forecast_series(clean, "account_recid", ["bill_date", "recid"], "total", horizon),
+                 "account_recid", "accounts", status_dir)
     return history_frame(ops.budget_series(bills)).unionByName(
         forecast_rows(clean, f).drop("step_ahead"))
 
@@ -206,18 +227,19 @@ def forecast_holdout_accuracy_report(spark: SparkSession, source, horizon: int =
         "account_recid", "n_train", "status", "mae", "mape", "naive_mae")
 
 
-def category_cost_forecast_report(spark: SparkSession, source, horizon: int = HORIZON) -> DataFrame:
+def category_cost_forecast_report(spark: SparkSession, source, horizon: int = HORIZON,
+                                  status_dir: str | None = None) -> DataFrame:
     """Twelve months of positive cost forecast per revenue category.
 
     A category's series is its monthly counted cost, one value per month
-    present, in calendar order.
+    present, in calendar order.  :func:`recorded` stores every category's fit status.
     """
     lines = billing_ops.counted_lines(read_bill_details(spark, source))
     monthly = (billing_ops.cost_by_period_category(lines)
                .select("category", (F.col("bill_year") * 12 + F.col("bill_month") - 1).alias("month_index"),
                        F.col("cost_exact").cast("double").alias("cost")))
-    f = forecast_series(monthly, "category", "month_index", "cost", horizon).where(
-        F.col("step_ahead").isNotNull())
+    f = recorded(forecast_series(monthly, "category", "month_index", "cost", horizon), "category", "categories",
+                 status_dir).where(F.col("step_ahead").isNotNull())
     last = monthly.groupBy("category").agg(F.max("month_index").alias("last_index"))
     target = F.col("last_index") + F.col("step_ahead")
     return (f.join(last, "category")
@@ -225,6 +247,47 @@ def category_cost_forecast_report(spark: SparkSession, source, horizon: int = HO
                     (target % 12 + 1).cast("int").alias("bill_month"), "forecast"))
 
 
+def total_bill_forecast_report(spark: SparkSession, source, horizon: int = HORIZON,
+                               status_dir: str | None = None) -> DataFrame:
+    """The organisation's monthly billing and its forecast for the next twelve months.
+
+    All accounts' clean totals are summed per calendar month first, so the one series has a
+    row per month, however many bills there are.  Forecast rows carry the fitted coefficients;
+    a series without a fit has history rows only, and :func:`recorded` stores its status.
+    """
+    monthly = (ops.clean_bills(read_bills(spark, source)).groupBy(F.trunc("bill_date", "month").alias("month"))
+               .agg(F.sum("total").cast("double").alias("total")))
+    history = monthly.withColumn("step", F.row_number().over(Window.orderBy("month")).cast("int"))
+    schema = _forecast_schema(T.StringType()).add("coefficients", T.ArrayType(T.DoubleType()))
+    series = monthly.select(F.lit("all").alias("series_key"), F.col("month").alias("o0"), F.col("total").alias("y"))
+    f = recorded(series.groupBy("series_key").applyInPandas(sarima.fit_and_forecast_group(int(horizon)), schema),
+                 "series_key", "total", status_dir).where(F.col("step_ahead").isNotNull())
+    last = monthly.agg(F.max("month").alias("last")).select(F.lit("all").alias("series_key"), "last")
+    ahead = f.join(last, "series_key").select(
+        (F.col("n_obs") + F.col("step_ahead")).cast("int").alias("step"), F.lit("forecast").alias("kind"),
+        F.add_months("last", F.col("step_ahead")).alias("month"), F.col("forecast").alias("total"), "coefficients")
+    return history.select("step", F.lit("history").alias("kind"), "month", "total",
+                          F.lit(None).cast("array<double>").alias("coefficients")).unionByName(ahead)
+
+
+def bill_total_outliers_report(spark: SparkSession, source, factor: int = 100, side_table: str | None = None) -> DataFrame:
+    """Clean bills whose total is ``factor`` times the account's median or more, or that fraction of it or less.
+
+    The outliers are written to ``side_table`` (by default a new folder below the shared
+    checkpoint folder), which a model fit can leave out by ``recid``, and returned as written.
+    """
+    account = Window.partitionBy("account_recid")
+    bills = ops.clean_bills(read_bills(spark, source)).withColumn(
+        "median_total", F.percentile("total", F.lit(0.5)).over(account))
+    direction = (F.when(F.col("total") >= F.col("median_total") * factor, F.lit("high"))
+                 .when(F.col("total") * factor <= F.col("median_total"), F.lit("low")))
+    found = bills.withColumn("direction", direction).where(F.col("direction").isNotNull()).select(
+        "recid", "account_recid", "bill_date", "total", "median_total", "direction")
+    path = side_table or f"{shared_checkpoint_dir(spark)}/deskmetrics_outliers-{uuid.uuid4().hex}"
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 # ------------------------------------------------------- expected SQL
 # DuckDB SQL over the raw tables for the default parameters.
 
@@ -278,3 +341,10 @@ SELECT account_recid, step, 'history' AS kind, bill_date, CAST(total AS DOUBLE)
 UNION ALL
 SELECT f.account_recid, CAST(n.n + f.step_ahead AS INTEGER), 'forecast', f.bill_date, f.forecast
 FROM f JOIN n ON f.account_recid = n.account_recid"""
+
+BILL_TOTAL_OUTLIERS_SQL = f"""
+WITH {_SERIES_SQL}, m AS (SELECT account_recid, median(total) AS median_total FROM series GROUP BY account_recid)
+SELECT recid, account_recid, bill_date, total, CAST(median_total AS DOUBLE) AS median_total,
+       CASE WHEN total >= 100 * median_total THEN 'high' ELSE 'low' END AS direction
+FROM series JOIN m USING (account_recid)
+WHERE total >= 100 * median_total OR total * 100 <= median_total"""

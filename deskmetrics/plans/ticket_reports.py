@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions.expressions import (
     DEFAULT_AS_OF,
+    as_timestamp_ntz,
     lookback_cutoff,
     mean_minutes,
     micros_between,
+    ntz_literal,
+    week_ending,
 )
 from deskmetrics.operators import tickets as ops
 from deskmetrics.sources.tables import TicketTables
@@ -160,6 +163,31 @@ def ticket_first_attributes_report(spark: SparkSession, source) -> DataFrame:
     return ops.first_attributes_by_number(rollup, attrs)
 
 
+def open_ticket_backlog_report(spark: SparkSession, source, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tickets of each source that are open at the end of each week (labelled by its Sunday).
+
+    A ticket adds one in the week of its creation and takes one away in a later week of its
+    completion; running sums of these changes over the source's calendar are the backlog.
+    Windows run over one row per source and week.
+    """
+    t = TicketTables.read(spark, source)
+    named = ticket_first_attributes_report(spark, source).where(F.col("source").isNotNull()).select("sd_number", "source")
+    tickets = milestones_frame(t).where(F.col("created_at").isNotNull()).join(named, "sd_number").select(
+        "source", week_ending("created_at").alias("opened"), week_ending("completed_at").alias("closed"))
+    # A ticket completed within the week of its creation, or before, is open at no week's end.
+    counts = F.when(F.col("closed") <= F.col("opened"), 0).otherwise(1)
+    closed = F.when(F.col("closed") > F.col("opened"), F.struct(F.col("closed").alias("week_end"), F.lit(-1).alias("change")))
+    changes = (tickets.select("source", F.explode(F.array(
+        F.struct(F.col("opened").alias("week_end"), counts.alias("change")), closed)).alias("c"))
+        .where(F.col("c").isNotNull()).groupBy("source", "c.week_end").agg(F.sum("c.change").alias("change")))
+    last = F.date_sub(F.to_date(F.date_trunc("week", ntz_literal(as_timestamp_ntz(as_of)))), 1)
+    first = changes.groupBy("source").agg(F.min("week_end").alias("first")).where(F.col("first") <= last)
+    weeks = first.select("source", F.explode(F.sequence("first", last, F.expr("interval 7 days"))).alias("week_end"))
+    so_far = Window.partitionBy("source").orderBy("week_end")
+    return weeks.join(changes, ["source", "week_end"], "left").select(
+        "source", "week_end", F.coalesce(F.sum("change").over(so_far), F.lit(0)).cast("long").alias("open_tickets"))
+
+
 def pivot_milestones_report(spark: SparkSession, source, types=None) -> DataFrame:
     """One row per ticket number, one column per stored activity type with its first time."""
     t = TicketTables.read(spark, source)

@@ -37,11 +37,12 @@ def lake_path(lake_dir: str, table: str) -> str:
 
 
 def _counts(name: str, read: DataFrame, written: DataFrame) -> DataFrame:
-    """``(table_name, rows_read, rows_written)`` as one lazily counted row."""
-    r = read.select(F.lit(name).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("w"))
-    w = written.select(F.lit(name).alias("table_name"), F.lit(0).alias("r"), F.lit(1).alias("w"))
-    return (r.unionByName(w).groupBy("table_name")
-            .agg(F.sum("r").cast("long").alias("rows_read"), F.sum("w").cast("long").alias("rows_written")))
+    """``(table_name, rows_read, rows_written)`` as one lazily counted row, for empty tables too."""
+    r = read.select(F.lit(1).alias("r"), F.lit(0).alias("w"))
+    w = written.select(F.lit(0).alias("r"), F.lit(1).alias("w"))
+    total = r.unionByName(w).agg(F.sum("r").alias("r"), F.sum("w").alias("w"))
+    return total.select(F.lit(name).alias("table_name"), F.coalesce("r", F.lit(0)).cast("long").alias("rows_read"),
+                        F.coalesce("w", F.lit(0)).cast("long").alias("rows_written"))
 
 
 def dedupe_bill_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def ingest_ticket_tables(spark: SparkSession, source, lake_dir: str | None = Non
         # Re-delivered activity rows are identical copies of a row.
         out = df.distinct() if name == "service_desk_activity" else df
         out.write.mode("overwrite").parquet(lake_path(lake_dir, name))
-        results.append(_counts(name, df, spark.read.parquet(lake_path(lake_dir, name))))
+        results.append(_counts(name, df, spark.read.schema(df.schema).parquet(lake_path(lake_dir, name))))
     return reduce(DataFrame.unionByName, results)
 
 
@@ -78,8 +79,8 @@ def ingest_billing_tables(spark: SparkSession, source, lake_dir: str | None = No
     bills.write.mode("overwrite").parquet(lake_path(lake_dir, "bills"))
     (dedupe_bill_lines(lines).write.mode("overwrite").partitionBy(*PERIOD)
      .parquet(lake_path(lake_dir, "bill_details")))
-    return _counts("bills", bills, spark.read.parquet(lake_path(lake_dir, "bills"))).unionByName(
-        _counts("bill_details", lines, spark.read.parquet(lake_path(lake_dir, "bill_details"))))
+    return _counts("bills", bills, spark.read.schema(bills.schema).parquet(lake_path(lake_dir, "bills"))).unionByName(
+        _counts("bill_details", lines, spark.read.schema(lines.schema).parquet(lake_path(lake_dir, "bill_details"))))
 
 
 class MissingPeriodError(ValueError):

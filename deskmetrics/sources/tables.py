@@ -37,6 +37,7 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     "dept_hierarchy": {"recid": "integral", "name": "string"},
     "bills": {
         "recid": "integral",
+        "account_recid": "integral",
         "bill_date": "date",
         "test_bill": "integral",
         "call_count": "integral",

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskmetrics.streaming.store import VersionedTable
+from deskmetrics.streaming.store import VersionedTable, merge_name
 
 BILL_LINE_SCHEMA = T.StructType([
     T.StructField("recid", T.LongType()),
-    T.StructField("bills_recid", T.LongType()),
     T.StructField("bill_year", T.IntegerType()),
     T.StructField("bill_month", T.IntegerType()),
     T.StructField("revenue_object_code_desc", T.StringType()),
@@ -61,14 +60,16 @@ def start_cost_stream(spark: SparkSession, lines: DataFrame, sink_dir: str, chec
     store = VersionedTable(spark, sink_dir, COST_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state = store.committed()
-        if str(batch_id) in state[1]:
-            return
+        # Written even if the sink already holds this micro-batch: Spark must
+        # see its state advance, or the stream could not continue.
         path = f"{sink_dir.rstrip('/')}/_staging/batch={batch_id:012d}"
         batch.write.mode("overwrite").parquet(path)
+        state, name = store.committed(), merge_name(checkpoint_dir, batch_id)
+        if name in state[1]:
+            return
         updates = spark.read.schema(COST_SCHEMA).parquet(path)
         kept = store.read(state[0]).join(updates.select(*KEYS), list(KEYS), "left_anti")
-        store.commit(kept.unionByName(updates), str(batch_id), state=state)
+        store.commit(kept.unionByName(updates), name, state=state)
 
     writer = (streaming_costs(lines).writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))

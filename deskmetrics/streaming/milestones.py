@@ -29,14 +29,13 @@ from pyspark.sql import types as T
 
 from deskmetrics.functions.expressions import COMPLETED, CREATED, micros_between, minutes_between, week_ending
 from deskmetrics.operators import tickets as ops
-from deskmetrics.streaming.store import VersionedTable
+from deskmetrics.streaming.store import VersionedTable, merge_name
 
 ACTIVITY_SCHEMA = T.StructType([
     T.StructField("recid", T.LongType()),
     T.StructField("service_desk_recid", T.LongType()),
     T.StructField("activity_type", T.StringType()),
     T.StructField("modified_date", T.TimestampNTZType()),
-    T.StructField("notes", T.StringType()),
 ])
 
 MILESTONE_SCHEMA = T.StructType([
@@ -51,7 +50,7 @@ MILESTONE_SCHEMA = T.StructType([
 WEEKLY_STATE_SCHEMA = T.StructType([
     T.StructField("week_end", T.DateType()),
     T.StructField("tickets", T.LongType()),
-    T.StructField("sum_micros", T.LongType()),
+    T.StructField("sum_micros", T.DecimalType(38, 0)),
 ])
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -158,7 +157,9 @@ def _stage(batch: DataFrame, sink_dir: str, batch_id: int, schema: T.StructType)
 
     Reading the written copy (instead of re-running the batch plan) keeps
     the stateful operator to one execution per micro-batch and survives
-    the loss of executors between the two uses.
+    the loss of executors between the two uses.  A micro-batch that the sink
+    already holds is written too: Spark must see its state advance, or the
+    stream could not continue after a stop between the two commits.
     """
     spark = batch.sparkSession
     path = f"{sink_dir.rstrip('/')}/_staging/batch={batch_id:012d}"
@@ -172,14 +173,14 @@ def start_milestones_stream(spark: SparkSession, activity: DataFrame, service_de
     store = VersionedTable(spark, sink_dir, MILESTONE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state = store.committed()
-        if str(batch_id) in state[1]:
-            return
         changed = _stage(batch, sink_dir, batch_id, TICKET_PARTIAL_SCHEMA)
+        state, name = store.committed(), merge_name(checkpoint_dir, batch_id)
+        if name in state[1]:
+            return
         stored = store.read(state[0])
         _, fresh = _merge_changed(stored, changed, service_desk)
         kept = stored.join(fresh.select("sd_number"), "sd_number", "left_anti")
-        store.commit(kept.unionByName(fresh), str(batch_id), state=state)
+        store.commit(kept.unionByName(fresh), name, state=state)
 
     writer = (streaming_ticket_milestones(activity).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
@@ -191,7 +192,7 @@ def start_milestones_stream(spark: SparkSession, activity: DataFrame, service_de
 def _week_contributions(m: DataFrame, sign: int) -> DataFrame:
     done = m.where(F.col("completion_minutes").isNotNull())
     return done.select(week_ending("completed_at").alias("week_end"), F.lit(sign).cast("long").alias("tickets"),
-                       (micros_between("created_at", "completed_at") * F.lit(sign)).alias("sum_micros"))
+                       (micros_between("created_at", "completed_at") * F.lit(sign)).cast("decimal(38,0)").alias("sum_micros"))
 
 
 def start_weekly_completion_stream(spark: SparkSession, activity: DataFrame, service_desk: DataFrame,
@@ -206,20 +207,20 @@ def start_weekly_completion_stream(spark: SparkSession, activity: DataFrame, ser
     store = VersionedTable(spark, sink_dir, MILESTONE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        state = store.committed()
+        changed = _stage(batch, sink_dir, batch_id, TICKET_PARTIAL_SCHEMA)
+        state, name = store.committed(), merge_name(checkpoint_dir, batch_id)
         latest, done = state
-        if str(batch_id) in done:
+        if name in done:
             return
-        changed = _stage(batch, sink_dir, batch_id, TICKET_PARTIAL_SCHEMA)
         stored = store.read(latest)
         weekly = store.read_extra("weekly", WEEKLY_STATE_SCHEMA, latest)
         previous, fresh = _merge_changed(stored, changed, service_desk)
         delta = _week_contributions(previous, -1).unionByName(_week_contributions(fresh, 1))
         new_weekly = (weekly.unionByName(delta).groupBy("week_end")
-                      .agg(F.sum("tickets").alias("tickets"), F.sum("sum_micros").alias("sum_micros"))
+                      .agg(F.sum("tickets").alias("tickets"), F.sum("sum_micros").cast("decimal(38,0)").alias("sum_micros"))
                       .where(F.col("tickets") > 0))
         kept = stored.join(fresh.select("sd_number"), "sd_number", "left_anti")
-        store.commit(kept.unionByName(fresh), str(batch_id), extra={"weekly": new_weekly}, state=state)
+        store.commit(kept.unionByName(fresh), name, extra={"weekly": new_weekly}, state=state)
 
     writer = (streaming_ticket_milestones(activity).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))

@@ -26,6 +26,15 @@ LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
                            T.StructField("batch_id", T.StringType())])
 
 
+def merge_name(checkpoint_dir: str, batch_id: int) -> str:
+    """A micro-batch's name in the log.
+
+    Batches are numbered per stream checkpoint, so a stream that starts anew
+    on an existing sink is not mistaken for a replay of the earlier one.
+    """
+    return f"{checkpoint_dir.rstrip('/')}#{batch_id}"
+
+
 class VersionedTable:
     """A table under ``path`` replaced version by version."""
 
