@@ -95,10 +95,6 @@ class Model:
         return table
 
 
-def _sparse(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate([np.zeros(0, np.int32), *lists])
-
-
 def fit(labels: np.ndarray, texts: list[np.ndarray], twins: dict[int, np.ndarray], swap_penalty: float = 1.0,
         least_count: int = 3, least_z: float = 3.0, steps: int = 400, shrink: float = 0.002) -> Model:
     """Fit the weights by gradient descent.
@@ -111,21 +107,24 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], twins: dict[int, np.ndarray
     if not len(y) or y.min() == y.max():
         rate = (y.sum() + 1) / (len(y) + 2)
         return Model(float(np.log(rate / (1 - rate))))
-    row, bucket = _sparse([np.unique(x) for x in texts])
-    toxic = np.bincount(bucket, y[row], BUCKETS)
-    every = np.bincount(bucket, minlength=BUCKETS)
-    rate = y.mean()
-    z = (toxic - every * rate) / np.sqrt(np.maximum(every * rate * (1 - rate), 1e-9))
-    chosen = np.flatnonzero((every >= least_count) & (np.abs(z) >= least_z))
+    # Counted text by text: all texts' buckets in one array would take many times their memory.
+    every, toxic = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for text, label in zip(texts, y):
+        found = np.unique(text)
+        every[found] += 1
+        if label:
+            toxic[found] += 1
+    rate, often = y.mean(), np.flatnonzero(every >= least_count)
+    expected = every[often] * rate
+    chosen = often[np.abs(toxic[often] - expected) >= least_z * np.sqrt(expected * (1 - rate))]
     if not len(chosen):
         return Model(float(np.log(rate / (1 - rate))))
-    position = np.full(BUCKETS, -1, np.int64)
+    position = np.full(BUCKETS, -1, np.int32)
     position[chosen] = np.arange(len(chosen))
 
     def matrix(lists):
-        row, bucket = _sparse(lists)
-        keep = position[bucket] >= 0
-        return row[keep], position[bucket[keep]]
+        kept = [k[k >= 0] for k in (position[x] for x in lists)]
+        return np.repeat(np.arange(len(kept)), [len(x) for x in kept]), np.concatenate([np.zeros(0, np.int32), *kept])
 
     row, column = matrix(texts)
     pairs = sorted(twins)
@@ -148,7 +147,7 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], twins: dict[int, np.ndarray
     return Model(float(bias), chosen.astype(np.int32), weights)
 
 
-def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 20_000, id_col: str = "doc_id",
+def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 10_000, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "toxic", swap_penalty: float = 1.0) -> Model:
     """Fit a model on the labelled documents, or on about ``most`` of them if there are more.
 
