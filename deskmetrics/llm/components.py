@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.llm.storage import use_shared_checkpoints
 
 def _stars(near: DataFrame, include_self: bool) -> DataFrame:
     """Links ``u -> v`` regrouped so that each ``v`` hangs below ``u``'s smallest neighbour."""
@@ -26,6 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's links are never gathered: each pass takes a minimum per node,
     which is combined before the shuffle, and joins it back.
     """
+    use_shared_checkpoints(links.sparkSession)
     a, b = links.columns
     edges = (links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
              .distinct().checkpoint())

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmetrics.llm.storage import use_shared_checkpoints
+
 #: Tokens in a block of the largest source, at most about.
 BLOCK = 1_000_000
 #: Rows of the plan (about 50 bytes each) up to which it is sent to every task rather than shuffled.
@@ -55,6 +57,7 @@ def mix(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None,
     of their own, and sources without tokens are seen once.  Rows with equal ids are taken or left together.
     Columns of the input named ``mix_pass`` or ``mix_position`` are replaced.
     """
+    use_shared_checkpoints(docs.sparkSession)
     docs = docs.drop("mix_pass", "mix_position")
     tokens = word_count(F.col(text_col)) if tokens is None else tokens
     # A document's place within its source is the same for every pass, its block's place isn't.

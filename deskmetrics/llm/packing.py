@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.arrow_text import slices
+from deskmetrics.llm.storage import use_shared_checkpoints
 from deskmetrics.llm.tokens import Encoder
 
 #: Pieces that one task packs (about 15 seconds); each such group wastes a sequence or two at most.
@@ -111,6 +112,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Tasks pack about ``GROUP`` pieces each, dealt out at random, on their own.
     """
+    use_shared_checkpoints(pieces.sparkSession)
     pieces = pieces.checkpoint()
     groups = -(-max(1, pieces.count()) // GROUP)
     names = [c for c in pieces.columns]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.llm.arrow_text import slices, text_bytes, word_bounds
 from deskmetrics.llm.components import connected_components
+from deskmetrics.llm.storage import use_shared_checkpoints
 
 SEED = 42
 LOWER = np.arange(256, dtype=np.uint8)
@@ -121,6 +122,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
     link like any other.  Copies share a fingerprint and are compared once.
     Repeated rows stay; an empty table gives an empty result.
     """
+    use_shared_checkpoints(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
     roots = connected_components(linked_fingerprints(distinct, max_bits))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmetrics.llm.storage import use_shared_checkpoints
+
 SHARD, QUERIES, LEAF = 16_384, 1_024, 128
 
 
@@ -116,6 +118,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
     vectors of equal length meet.  Components are ``floor(scale * x)``; see ``quantised`` for rows left out.
     A row never matches its own id.
     """
+    use_shared_checkpoints(vectors.sparkSession)
     rows = quantised(vectors, id_col, vector_col, scale)
     asked = quantised(vectors.where(is_query), id_col, vector_col, scale)
     shards, blocks = -(-max(1, vectors.count()) // SHARD), -(-max(1, asked.count()) // QUERIES)
