@@ -85,3 +85,20 @@ def test_stream_restart_does_not_double_count(spark, sf0001, scratch):
     got_rows = {(r.bill_year, r.bill_month, r.category): float(r.cost) for r in got.collect()}
     want_rows = {(r.bill_year, r.bill_month, r.category): r.cost for r in want.collect()}
     assert got_rows == want_rows
+
+
+def test_stream_continues_after_a_stop_between_its_two_commits(spark, sf0001, scratch):
+    lines = read_table(spark, sf0001, "bill_details").select(*costs.BILL_LINE_SCHEMA.fieldNames())
+    batches = _split(lines, 2)
+    src, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "sink", "ckpt"))
+    batches[0].coalesce(1).write.mode("append").parquet(src)
+    costs.run_cost_stream(spark, src, sink, ckpt)
+    # The sink holds the last micro-batch, but the stream's own record of it was never written.
+    last = max((x for x in os.listdir(f"{ckpt}/commits") if x.isdigit()), key=int)
+    os.remove(f"{ckpt}/commits/{last}")
+    os.remove(f"{ckpt}/commits/.{last}.crc")
+    batches[1].coalesce(1).write.mode("append").parquet(src)
+    got = costs.run_cost_stream(spark, src, sink, ckpt)
+    want = br.category_share_all_periods_frame(spark.read.parquet(f"{sf0001}/bill_details.parquet"))
+    assert {(r.bill_year, r.bill_month, r.category): float(r.cost) for r in got.collect()} == {
+        (r.bill_year, r.bill_month, r.category): r.cost for r in want.collect()}
