@@ -79,10 +79,6 @@ def truncate_total(c) -> Column:
     return col(c).cast("long")
 
 
-def money_to_double(c) -> Column:
-    return col(c).cast("double")
-
-
 def percent_of_prior(this_year, last_year) -> Column:
     """``this / last * 100``: an unchanged value reads 100, a halved one 50."""
     return F.try_divide(col(this_year).cast("double"), col(last_year).cast("double")) * F.lit(100.0)

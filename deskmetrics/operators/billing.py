@@ -30,16 +30,6 @@ def period_filter(periods) -> F.Column:
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
-def scan_bill_period(bill_details: DataFrame, year: int, month: int) -> DataFrame:
-    """Bill lines of one period (partition pruning on a period-partitioned table)."""
-    return bill_details.where(period_filter([(year, month)]))
-
-
-def scan_prior_year_period(bill_details: DataFrame, year: int, month: int) -> DataFrame:
-    """Bill lines of the same month a year earlier."""
-    return scan_bill_period(bill_details, year - 1, month)
-
-
 def filter_positive_amount(df: DataFrame, column: str = "cost") -> DataFrame:
     """Rows whose amount is above zero; zero, negative and null amounts drop."""
     return df.where(F.col(column) > 0)
@@ -81,11 +71,6 @@ def with_period_share(costs: DataFrame, period=PERIOD) -> DataFrame:
             .withColumn("share", F.try_divide(F.col("cost"), F.col("period_total"))))
 
 
-def yoy_align(costs: DataFrame, keys=("category",)) -> DataFrame:
-    """Alias of :func:`align_prior_year`: pair categories found in both years."""
-    return align_prior_year(costs, keys)
-
-
 def align_prior_year(costs: DataFrame, keys=("category",)) -> DataFrame:
     """Pair each period's rows with the same keys a year earlier (inner).
 

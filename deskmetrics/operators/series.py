@@ -30,11 +30,6 @@ def project_bill_columns(bills: DataFrame, keys=("account_recid",)) -> DataFrame
     return bills.select(*keys, "recid", "bill_date", "call_count", "total")
 
 
-def bill_date_to_timestamp(c="bill_date") -> F.Column:
-    """A bill date as a zone-free timestamp at midnight."""
-    return (F.col(c) if isinstance(c, str) else c).cast("timestamp_ntz")
-
-
 def exclusion_reason() -> F.Column:
     """Why a bill row is left out of the clean history (null when it is kept)."""
     return (F.when(F.col("test_bill").isNotNull() & (F.col("test_bill") != 0), F.lit("test_bill"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions.expressions import growth
 from deskmetrics.operators import billing as ops
-from deskmetrics.sources.tables import read_bill_details
+from deskmetrics.sources.tables import read_bill_details, read_bills
 
 DEFAULT_YEAR = 2020
 DEFAULT_MONTH = 5
@@ -137,6 +137,26 @@ def yoy_growth_all_periods_report(spark: SparkSession, source) -> DataFrame:
     return yoy_growth_all_periods_frame(read_bill_details(spark, source))
 
 
+def bill_line_reconciliation_report(spark: SparkSession, source) -> DataFrame:
+    """Every bill's total against the sum of its lines, with bills without lines and lines without a bill.
+
+    Lines are summed per bill, credits netted, before they meet the bills, so both sides have one row per id.
+    """
+    lines = (read_bill_details(spark, source).select("recid", "bills_recid", "cost").distinct().groupBy("bills_recid")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("cost").alias("line_total")))
+    bills = read_bills(spark, source).select(F.col("recid").alias("bills_recid"), "account_recid", "test_bill", "total",
+                                             F.lit(True).alias("billed"))
+    both = bills.join(lines, "bills_recid", "full").select(
+        "bills_recid", "account_recid", F.col("test_bill").cast("int").alias("test_bill"), "total",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        F.coalesce("line_total", F.lit(0)).cast("decimal(28,2)").alias("line_total"), "billed")
+    difference = (F.col("total") - F.col("line_total")).cast("decimal(28,2)")
+    status = (F.when(F.col("billed").isNull(), "no_bill").when(F.col("lines") == 0, "no_lines")
+              .when(F.col("total").isNull(), "no_total").when(difference == 0, "equal").otherwise("different"))
+    return both.select("bills_recid", "account_recid", "test_bill", "total", "lines", "line_total",
+                       difference.alias("difference"), status.alias("status"))
+
+
 # ------------------------------------------------------- expected SQL
 # DuckDB SQL over the raw tables for the default parameters (May 2020).
 
@@ -196,3 +216,15 @@ FROM ({YOY_CATEGORY_CHANGE_SQL})
 UNION ALL SELECT 'share_current', category, share FROM ({CATEGORY_SHARE_SQL}) WHERE bill_year = 2020
 UNION ALL SELECT 'share_prior', category, share FROM ({CATEGORY_SHARE_SQL}) WHERE bill_year = 2019
 UNION ALL SELECT 'growth', 'total', growth FROM ({YOY_TOTAL_GROWTH_SQL})"""
+
+BILL_LINE_RECONCILIATION_SQL = """
+WITH l AS (SELECT bills_recid, count(*) AS lines, coalesce(sum(cost), 0) AS line_total
+           FROM (SELECT DISTINCT recid, bills_recid, cost FROM bill_details) GROUP BY bills_recid),
+j AS (SELECT coalesce(b.recid, l.bills_recid) AS bills_recid, b.account_recid, b.test_bill, b.total, b.recid AS billed,
+             coalesce(l.lines, 0) AS lines, CAST(coalesce(l.line_total, 0) AS DECIMAL(28, 2)) AS line_total
+      FROM bills b FULL JOIN l ON b.recid = l.bills_recid)
+SELECT bills_recid, account_recid, test_bill, total, lines, line_total,
+       CAST(total - line_total AS DECIMAL(28, 2)) AS difference,
+       CASE WHEN billed IS NULL THEN 'no_bill' WHEN lines = 0 THEN 'no_lines' WHEN total IS NULL THEN 'no_total'
+            WHEN total = line_total THEN 'equal' ELSE 'different' END AS status
+FROM j"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.expressions import mean_minutes
 from deskmetrics.operators import sarima
 from deskmetrics.operators import series as series_ops
-from deskmetrics.plans import forecast_reports, ticket_reports
+from deskmetrics.plans import billing_reports, forecast_reports, ticket_reports
 from deskmetrics.sources import ingest, tables
 
 BILLS = "recid long, account_recid long, bill_date date, test_bill int, call_count long, total decimal(18,2)"
@@ -72,6 +72,20 @@ def test_total_forecast_sums_accounts_by_month(spark, scratch):
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/fit/status").collect()] == [("all", 40, "ok")]
 
 
+def test_bills_against_their_lines(spark, scratch):
+    bills = bill_rows(1, ["10.00", "20.00", "5.00"]) + [(3, 1, dt.date(2020, 1, 1), None, 0, None)]
+    lines = [(1, 0, "7.00"), (1, 0, "7.00"), (2, 0, "4.00"), (3, 0, "-1.00"), (4, 1, "19.00"), (5, 1, None), (6, 3, "1.00"), (7, 99, "2.00")]
+    root = write_tables(spark, scratch, {
+        "bills": spark.createDataFrame(bills, BILLS),
+        "bill_details": spark.createDataFrame([(a, b, 2020, 1, "Data", c and Decimal(c)) for a, b, c in lines],
+                                              "recid long, bills_recid long, bill_year int, bill_month int, "
+                                              "revenue_object_code_desc string, cost decimal(18,2)")})
+    got = {r.bills_recid: (r.lines, float(r.line_total), r.status)
+           for r in billing_reports.bill_line_reconciliation_report(spark, root).collect()}
+    assert got == {0: (3, 10.0, "equal"), 1: (2, 19.0, "different"), 2: (0, 0.0, "no_lines"), 3: (1, 1.0, "no_total"),
+                   99: (1, 2.0, "no_bill")}
+
+
 def test_fit_status_is_stored(spark, scratch):
     rows = bill_rows(1, made_up_totals(40)) + bill_rows(2, [7, 8, 9], 100)
     root = write_tables(spark, scratch, {"bills": spark.createDataFrame(rows, BILLS)})
