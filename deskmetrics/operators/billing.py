@@ -71,23 +71,29 @@ def with_period_share(costs: DataFrame, period=PERIOD) -> DataFrame:
             .withColumn("share", F.try_divide(F.col("cost"), F.col("period_total"))))
 
 
-def align_prior_year(costs: DataFrame, keys=("category",)) -> DataFrame:
-    """Pair each period's rows with the same keys a year earlier (inner).
+def with_prior_year(costs: DataFrame, keys=("category",)) -> DataFrame:
+    """Each period's exact cost (``ty_exact``) beside that of the same month a year earlier (``ly_exact``).
 
-    Works on aggregated rows; categories found in only one of the two
-    periods drop out.
+    A row of ``costs`` counts for its own year and as the prior year of the
+    next, so one aggregation pairs the years and the costs are computed once.
+    Keys found in one of the two years have a null for the other.
     """
-    ty = costs.select(*PERIOD, *keys, F.col("cost_exact").alias("ty_exact"))
-    ly = costs.select((F.col("bill_year") + 1).alias("bill_year"), "bill_month", *keys,
-                      F.col("cost_exact").alias("ly_exact"))
-    return (ty.join(ly, [*PERIOD, *keys])
-            .withColumn("ty_cost", F.col("ty_exact").cast("double"))
-            .withColumn("ly_cost", F.col("ly_exact").cast("double"))
-            .withColumn("percent_of_prior", percent_of_prior("ty_exact", "ly_exact")))
+    none, exact = F.lit(None).cast(costs.schema["cost_exact"].dataType), F.col("cost_exact")
+    year = F.col("bill_year").cast("int")
+    roles = F.array(F.struct(year.alias("bill_year"), exact.alias("ty"), none.alias("ly")),
+                    F.struct((year + 1).alias("bill_year"), none.alias("ty"), exact.alias("ly")))
+    dated = costs.where(F.col("bill_year").isNotNull() & F.col("bill_month").isNotNull())
+    return (dated.select("bill_month", *keys, F.explode(roles).alias("r"))
+            .groupBy("r.bill_year", "bill_month", *keys)
+            .agg(F.max("r.ty").alias("ty_exact"), F.max("r.ly").alias("ly_exact")))
 
 
-def period_totals(costs: DataFrame) -> DataFrame:
-    return costs.groupBy(*PERIOD).agg(F.sum("cost_exact").alias("cost_exact"))
+def align_prior_year(costs: DataFrame, keys=("category",)) -> DataFrame:
+    """Each period's rows with the same keys' cost a year earlier, where both years have one."""
+    both = with_prior_year(costs, keys).where(F.col("ty_exact").isNotNull() & F.col("ly_exact").isNotNull())
+    return (both.withColumn("ty_cost", F.col("ty_exact").cast("double"))
+            .withColumn("ly_cost", F.col("ly_exact").cast("double"))
+            .withColumn("percent_of_prior", percent_of_prior("ty_exact", "ly_exact")))
 
 
 def growth_against_prior(totals: DataFrame) -> DataFrame:

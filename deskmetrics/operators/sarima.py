@@ -288,10 +288,13 @@ def forecast(y: np.ndarray, phi: float, ma1: float, ma2: float, sma: float,
 # named ``o0``, ``o1``, ... (sorted on, in that order).
 
 
-def _ordered_values(pdf: pd.DataFrame) -> np.ndarray:
+def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
     order = sorted(c for c in pdf.columns if c.startswith("o") and c[1:].isdigit())
-    pdf = pdf.sort_values(order, kind="mergesort")
-    return pdf["y"].astype(float).to_numpy()
+    return pdf.sort_values(order, kind="mergesort")
+
+
+def _ordered_values(pdf: pd.DataFrame) -> np.ndarray:
+    return _ordered(pdf)["y"].astype(float).to_numpy()
 
 
 def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -341,14 +344,15 @@ def forecast_group(horizon: int, coefficients: dict | None = None, min_obs: int
     With ``coefficients`` (keys ``ar``, ``ma1``, ``ma2``, ``sma``,
     ``intercept``) every series uses them and needs ``min_obs`` values;
     without, each series is first fitted and forecast only when its fit is
-    ``ok``.  The output carries the fit ``status`` on every row; a series
-    with nothing to forecast yields one row with a null ``step_ahead``, so
-    callers can report its status.
+    ``ok``.  The output carries the fit ``status`` and ``last``, the series' last
+    value of ``o0``, on every row; a series with nothing to forecast yields one
+    row with a null ``step_ahead``, so callers can report its status.
     """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = _ordered_values(pdf)
-        key = pdf["series_key"].iloc[0]
+        pdf = _ordered(pdf)
+        y = pdf["y"].astype(float).to_numpy()
+        key, last = pdf["series_key"].iloc[0], pdf["o0"].iloc[-1]
         if coefficients is None:
             r = fit(y)
             status = r["status"]
@@ -358,12 +362,12 @@ def forecast_group(horizon: int, coefficients: dict | None = None, min_obs: int
             status = STATUS_OK if ok else STATUS_SHORT
             coefs = tuple(float(coefficients[k]) for k in ("ar", "ma1", "ma2", "sma", "intercept")) if ok else None
         if coefs is None:
-            return pd.DataFrame({"series_key": [key], "n_obs": [len(y)], "status": [status],
+            return pd.DataFrame({"series_key": [key], "n_obs": [len(y)], "status": [status], "last": [last],
                                  "step_ahead": pd.array([None], dtype="Int32"),
                                  "forecast": [None]})
         values = forecast(y, *coefs, horizon)
         return pd.DataFrame({"series_key": [key] * horizon, "n_obs": [len(y)] * horizon,
-                             "status": [status] * horizon,
+                             "status": [status] * horizon, "last": [last] * horizon,
                              "step_ahead": np.arange(1, horizon + 1, dtype="int32"),
                              "forecast": values})
 

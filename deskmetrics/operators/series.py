@@ -65,14 +65,13 @@ def seasonal_difference(series: DataFrame, key: str = "account_recid", order: st
     return series.withColumn("differenced", d)
 
 
-def last_bill_dates(bills: DataFrame, cleaned: bool = False) -> DataFrame:
+def last_bill_dates(bills: DataFrame) -> DataFrame:
     """Forecast origin per account: its latest clean bill date and bill count.
 
     The highest step is the latest date, so a plain aggregate (partially
     aggregated map-side) replaces the numbering window.
     """
-    clean = bills if cleaned else clean_bills(bills)
-    return (clean.groupBy("account_recid")
+    return (clean_bills(bills).groupBy("account_recid")
             .agg(F.max("bill_date").alias("last_bill_date"), F.count(F.lit(1)).alias("n_obs")))
 
 

@@ -27,7 +27,6 @@ from deskmetrics.functions.expressions import (
     micros_between,
     minutes_between,
 )
-from deskmetrics.session import shared_checkpoint_dir
 
 ATTRIBUTES = ("source", "last_name", "department")
 
@@ -96,33 +95,24 @@ def cohort_tickets(activity: DataFrame, service_desk: DataFrame, cutoff: F.Colum
     return ticket_cohort(nums, numbers)
 
 
-_SIZE_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
 def broadcast_row_limit(spark, bytes_per_row: int = 64) -> int:
     """Rows of a two-column id table that fit the session's broadcast threshold."""
     raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
-    digits = raw.rstrip("bkmg")
-    unit = raw[len(digits):] or "b"
-    limit = int(float(digits) * _SIZE_UNITS.get(unit, 1))
-    return max(limit, 0) // bytes_per_row
+    number = raw.rstrip("bkmgtp")
+    unit = (raw[len(number):] or "b")[0]
+    return max(int(number) << 10 * "bkmgtp".index(unit), 0) // bytes_per_row
 
 
-def rollup_for_tickets(activity: DataFrame, tickets: DataFrame, row_limit: int | None = None) -> DataFrame:
+def rollup_for_tickets(activity: DataFrame, ids: DataFrame, row_limit: int | None = None) -> DataFrame:
     """Per-ticket rollup of the activity of the given tickets only.
 
-    The ticket set is checkpointed and counted first.  When it provably fits the broadcast
+    ``ids`` (column ``ticket_recid``) is counted first and should be stored, not recomputed
+    (see ``checkpointed``).  When it provably fits the broadcast
     budget it is broadcast into the activity scan, so only the cohort's
     rows are aggregated and shuffled.  Otherwise the whole log is rolled up
     with map-side partial aggregation (which absorbs hot tickets) and the
     result is joined to the ticket set at ticket grain.
     """
-    # Materialised once in the shared checkpoint folder: the count below and
-    # the query then read the same small result instead of recomputing it.
-    sc = activity.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_checkpoint_dir(activity.sparkSession))
-    ids = tickets.select("ticket_recid").checkpoint(eager=True)
     limit = broadcast_row_limit(activity.sparkSession) if row_limit is None else row_limit
     if ids.count() <= limit:
         scoped = activity.join(F.broadcast(ids.withColumnRenamed("ticket_recid", "service_desk_recid")),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.expressions import growth
+from deskmetrics.functions.expressions import growth, percent_of_prior
 from deskmetrics.operators import billing as ops
 from deskmetrics.sources.tables import read_bill_details, read_bills
 
@@ -50,29 +50,37 @@ def category_share_frame(bill_details: DataFrame, year=DEFAULT_YEAR, month=DEFAU
     return shares.select("bill_year", "category", "cost", "period_total", "share")
 
 
-def billing_yoy_frame(bill_details: DataFrame, year=DEFAULT_YEAR, month=DEFAULT_MONTH) -> DataFrame:
-    """The whole report in long form: ``(section, label, value)``.
+def billing_yoy_frame(bill_details: DataFrame, periods=((DEFAULT_YEAR, DEFAULT_MONTH),)) -> DataFrame:
+    """The whole report for each ``(year, month)``, in long form: period, ``section, label, value``.
 
-    All three parts come from one aggregate by year and category over the
-    two periods; it is small, so the three branches re-read it cheaply.
+    Bill lines are read once.  Costs per category are paired with those of the
+    prior year and gathered per month - one small row for each category - and
+    each month then gives its rows.  A month without counted lines still has
+    its growth row.
     """
-    costs = _two_period_costs(bill_details, year, month)
-    pct = ops.align_prior_year(costs).select(
-        F.lit("percent_of_prior").alias("section"), F.col("category").alias("label"),
-        F.col("percent_of_prior").alias("value"))
-    shares = ops.with_period_share(costs)
-    cur = shares.where(F.col("bill_year") == year).select(
-        F.lit("share_current").alias("section"), F.col("category").alias("label"),
-        F.col("share").alias("value"))
-    pri = shares.where(F.col("bill_year") == year - 1).select(
-        F.lit("share_prior").alias("section"), F.col("category").alias("label"),
-        F.col("share").alias("value"))
-    tot = costs.agg(
-        F.sum(F.when(F.col("bill_year") == year, F.col("cost_exact"))).alias("ty"),
-        F.sum(F.when(F.col("bill_year") == year - 1, F.col("cost_exact"))).alias("ly"))
-    g = tot.select(F.lit("growth").alias("section"), F.lit("total").alias("label"),
-                   growth("ty", "ly").alias("value"))
-    return pct.unionByName(cur).unionByName(pri).unionByName(g)
+    periods = sorted({(int(y), int(m)) for y, m in periods})
+    lines = ops.counted_lines(bill_details, periods + [(y - 1, m) for y, m in periods])
+    months = (ops.with_prior_year(ops.cost_by_period_category(lines)).groupBy(*ops.PERIOD)
+              .agg(F.sum("ty_exact").alias("ty"), F.sum("ly_exact").alias("ly"),
+                   F.collect_list(F.struct("category", "ty_exact", "ly_exact")).alias("categories")))
+    asked = bill_details.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(y).alias("bill_year"), F.lit(m).alias("bill_month")) for y, m in periods])))
+
+    def row(section: str, label, value) -> F.Column:
+        return F.struct(F.lit(section).alias("section"), label.alias("label"), value.alias("value"))
+
+    def shares(section: str, part: str, total: str) -> F.Column:
+        present = F.filter("categories", lambda c: c[part].isNotNull())
+        return F.transform(present, lambda c: row(section, c["category"], F.try_divide(
+            c[part].cast("double"), F.col(total).cast("double"))))
+
+    shared = F.filter("categories", lambda c: c["ty_exact"].isNotNull() & c["ly_exact"].isNotNull())
+    percent = F.transform(shared, lambda c: row("percent_of_prior", c["category"], percent_of_prior(c["ty_exact"], c["ly_exact"])))
+    rows = F.concat(F.array(row("growth", F.lit("total"), growth("ty", "ly"))), *[
+        F.coalesce(part, F.array()) for part in (
+            percent, shares("share_current", "ty_exact", "ty"), shares("share_prior", "ly_exact", "ly"))])
+    return (F.broadcast(asked).join(months, list(ops.PERIOD), "left")
+            .select(*ops.PERIOD, F.explode(rows).alias("r")).select(*ops.PERIOD, "r.section", "r.label", "r.value"))
 
 
 def yoy_all_periods_frame(bill_details: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def category_share_report(spark: SparkSession, source, year=DEFAULT_YEAR, month=
 
 def billing_yoy_report(spark: SparkSession, source, year=DEFAULT_YEAR, month=DEFAULT_MONTH) -> DataFrame:
     """Percent of prior, both months' shares and total growth in one result."""
-    return billing_yoy_frame(read_bill_details(spark, source), year, month)
+    return billing_yoy_frame(read_bill_details(spark, source), [(year, month)]).drop(*ops.PERIOD)
 
 
 def yoy_all_periods_report(spark: SparkSession, source) -> DataFrame:

@@ -81,14 +81,16 @@ def forecast_series(df: DataFrame, key: str, order, value: str, horizon: int = H
     missing ones default to 0.5 for ``ar`` and 0 otherwise) all series share
     them; without, each series is fitted and forecast in the same task.
     Series with nothing to forecast give one row with a null ``step_ahead``.
+    ``last`` is the series' last value of the (first) ``order`` column, from which forecasts are dated.
     """
     key_type = df.schema[key].dataType
+    last_type = df.schema[order if isinstance(order, str) else order[0]].dataType
     coefs = None
     if coefficients is not None:
         coefs = {"ar": 0.5, "ma1": 0.0, "ma2": 0.0, "sma": 0.0, "intercept": 0.0, **coefficients}
     task = sarima.forecast_group(int(horizon), coefs, int(min_obs))
     out = _as_series(df, key, order, value).groupBy("series_key").applyInPandas(
-        task, _forecast_schema(key_type))
+        task, _forecast_schema(key_type).add("last", last_type))
     return out.withColumnRenamed("series_key", key)
 
 
@@ -127,18 +129,12 @@ def history_frame(series: DataFrame) -> DataFrame:
                          F.col("total").cast("double").alias("total"))
 
 
-def forecast_rows(clean: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Forecasts placed after each account's history, dated from its origin.
-
-    The origin is the account's latest clean bill date (an aggregate that
-    Spark combines map-side); rows without a forecast are left out.
-    """
-    origins = ops.last_bill_dates(clean, cleaned=True).select("account_recid", "last_bill_date")
-    f = forecasts.where(F.col("step_ahead").isNotNull()).join(origins, "account_recid")
-    return f.select("account_recid", (F.col("n_obs") + F.col("step_ahead")).cast("int").alias("step"),
-                    F.lit("forecast").alias("kind"),
-                    F.add_months("last_bill_date", F.col("step_ahead")).alias("bill_date"),
-                    F.col("forecast").alias("total"), "step_ahead")
+def forecast_rows(forecasts: DataFrame) -> DataFrame:
+    """Forecasts placed after each account's history, dated from its latest clean bill."""
+    return forecasts.where(F.col("step_ahead").isNotNull()).select(
+        "account_recid", (F.col("n_obs") + F.col("step_ahead")).cast("int").alias("step"),
+        F.lit("forecast").alias("kind"), F.add_months("last", F.col("step_ahead")).alias("bill_date"),
+        F.col("forecast").alias("total"), "step_ahead")
 
 
 # ---------------------------------------------------------------- reports
@@ -181,7 +177,7 @@ def sarima_forecast_report(spark: SparkSession, source, ar: float = 0.5, interce
     bills = ops.clean_bills(read_bills(spark, source))
     coefs = {"ar": ar, "intercept": intercept, "ma1": ma1, "ma2": ma2, "sma": seasonal_ma}
     f = forecast_series(bills, "account_recid", ["bill_date", "recid"], "total", horizon, coefs)
-    return forecast_rows(bills, f).select("account_recid", "step_ahead", "bill_date",
+    return forecast_rows(f).select("account_recid", "step_ahead", "bill_date",
                                           F.col("total").alias("forecast"))
 
 
@@ -194,7 +190,7 @@ def bill_history_with_forecast_report(spark: SparkSession, source, ar: float = 0
     clean = ops.clean_bills(bills)
     f = forecast_series(clean, "account_recid", ["bill_date", "recid"], "total", horizon, coefs)
     return history_frame(ops.budget_series(bills)).unionByName(
-        forecast_rows(clean, f).drop("step_ahead"))
+        forecast_rows(f).drop("step_ahead"))
 
 
 def billing_forecast_report(spark: SparkSession, source, horizon: int = HORIZON,
@@ -210,7 +206,7 @@ def billing_forecast_report(spark: SparkSession, source, horizon: int = HORIZON,
     f = recorded(forecast_series(clean, "account_recid", ["bill_date", "recid"], "total", horizon),
                  "account_recid", "accounts", status_dir)
     return history_frame(ops.budget_series(bills)).unionByName(
-        forecast_rows(clean, f).drop("step_ahead"))
+        forecast_rows(f).drop("step_ahead"))
 
 
 def forecast_holdout_accuracy_report(spark: SparkSession, source, horizon: int = HORIZON) -> DataFrame:
@@ -240,11 +236,9 @@ def category_cost_forecast_report(spark: SparkSession, source, horizon: int = HO
                        F.col("cost_exact").cast("double").alias("cost")))
     f = recorded(forecast_series(monthly, "category", "month_index", "cost", horizon), "category", "categories",
                  status_dir).where(F.col("step_ahead").isNotNull())
-    last = monthly.groupBy("category").agg(F.max("month_index").alias("last_index"))
-    target = F.col("last_index") + F.col("step_ahead")
-    return (f.join(last, "category")
-            .select("category", "step_ahead", F.floor(target / 12).cast("int").alias("bill_year"),
-                    (target % 12 + 1).cast("int").alias("bill_month"), "forecast"))
+    target = F.col("last") + F.col("step_ahead")
+    return (f.select("category", "step_ahead", F.floor(target / 12).cast("int").alias("bill_year"),
+                     (target % 12 + 1).cast("int").alias("bill_month"), "forecast"))
 
 
 def total_bill_forecast_report(spark: SparkSession, source, horizon: int = HORIZON,

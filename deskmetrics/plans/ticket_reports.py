@@ -31,6 +31,7 @@ from deskmetrics.functions.expressions import (
     week_ending,
 )
 from deskmetrics.operators import tickets as ops
+from deskmetrics.session import checkpointed
 from deskmetrics.sources.tables import TicketTables
 
 # ---------------------------------------------------------------- frames
@@ -41,11 +42,11 @@ def service_orders_frame(t: TicketTables, as_of=DEFAULT_AS_OF, days: float = 30,
     """One row per recent ticket number: milestones, attributes, minutes.
 
     The cohort is resolved to ticket ids first (a pushed-down scan of recent
-    creations), so only the cohort's activity is rolled up and only cohort
+    creations, stored once), so only the cohort's activity is rolled up and only cohort
     tickets are joined to their lookups; ``row_limit`` overrides the
     broadcast budget of :func:`~deskmetrics.operators.tickets.rollup_for_tickets`.
     """
-    cohort = ops.cohort_tickets(t.activity, t.service_desk, lookback_cutoff(as_of, days))
+    cohort = checkpointed(ops.cohort_tickets(t.activity, t.service_desk, lookback_cutoff(as_of, days)).select("ticket_recid"))
     rollup = ops.rollup_for_tickets(t.activity, cohort, row_limit)
     sd = t.service_desk.join(cohort.select(F.col("ticket_recid").alias("recid")), "recid", "left_semi")
     attrs = ops.ticket_attributes(sd, t.lists, t.contacts, t.dept)
@@ -250,7 +251,8 @@ def weekly_completion_by_department_report(spark: SparkSession, source, as_of=DE
 def ticket_resolution_report(spark: SparkSession, source, as_of=DEFAULT_AS_OF, days: float = 30,
                              by: str = "source") -> DataFrame:
     """Summary, ranked means by source or department, and the filled weekly trend."""
-    return report_frame(service_orders_report(spark, source, as_of, days), by)
+    # The three sections share the orders, which hold a row per recent ticket number.
+    return report_frame(checkpointed(service_orders_report(spark, source, as_of, days)), by)
 
 
 def completion_time_quantiles_by_source_report(spark: SparkSession, source,
