@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings the library is tuned for.  Adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed join
 # partitions; the session time zone only matters for display, because all
-# ticket times are zone-free (timestamp_ntz).
+# ticket times are zone-free (timestamp_ntz).  Streams that remember every bill
+# line keep that state on disk, outside the executors' heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,24 +1,17 @@
 """Ticket milestones and the weekly completion trend, kept current incrementally.
 
-Three ways to keep the per-number milestones (first creation and
-completion by lowest activity id) current:
-
-* :func:`upsert_activity_batch` merges one batch of activity into a stored
-  table - any split of the log, in any order, repeats allowed;
-* :func:`start_milestones_stream` reads activity as a Structured Stream,
-  keeps per-ticket milestones in Spark's checkpointed state store and, in
-  every micro-batch, looks up the changed tickets' numbers and upserts
-  those numbers into a sink table;
-* :func:`start_weekly_completion_stream` does the same and also maintains
-  the weekly trend, withdrawing a number's earlier contribution when its
-  milestones change.
-
-"Lowest id wins" is a min-style aggregate, so merging is order-free and
-idempotent, late rows are simply merged (no watermark drops them), and
-copies of a row change nothing.  Sinks are
-:class:`~deskmetrics.streaming.store.VersionedTable` stores: a replayed
-micro-batch is recognised by its id and skipped, so a restart from the
-stream checkpoint neither loses nor double-counts rows.
+A ticket number's milestones are its first creation and completion by lowest
+activity id.  "Lowest id wins" combines in any order: late rows and copies
+change nothing that they shouldn't.  So each batch of activity - merged by
+:func:`upsert_activity_batch`, or a micro-batch of :func:`start_milestones_stream` -
+is reduced to one row per ticket number that it touches, and only these rows
+are added to the stored table.  Neither stream state nor stored rows are rewritten.
+Readers combine a number's rows.
+
+:func:`start_weekly_completion_stream` also keeps the weekly trend, a table with one row
+per week: it withdraws what the touched numbers added to their weeks before.
+
+:func:`compact_milestones` writes a table with many batches anew as one.
 """
 
 from __future__ import annotations
@@ -27,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskmetrics.functions.expressions import COMPLETED, CREATED, micros_between, minutes_between, week_ending
+from deskmetrics.functions.expressions import MICROS_PER_MINUTE, micros_between, minutes_between, week_ending
 from deskmetrics.operators import tickets as ops
-from deskmetrics.streaming.store import VersionedTable, merge_name
+from deskmetrics.session import checkpointed
+from deskmetrics.streaming.store import PartialsTable, VersionedTable, merge_name
 
 ACTIVITY_SCHEMA = T.StructType([
     T.StructField("recid", T.LongType()),
@@ -47,12 +41,13 @@ MILESTONE_SCHEMA = T.StructType([
     T.StructField("completed_recid", T.LongType()),
 ])
 
-WEEKLY_STATE_SCHEMA = T.StructType([
+WEEKLY_SCHEMA = T.StructType([
     T.StructField("week_end", T.DateType()),
     T.StructField("tickets", T.LongType()),
     T.StructField("sum_micros", T.DecimalType(38, 0)),
 ])
 
+
 def _finish(df: DataFrame) -> DataFrame:
     return df.select("sd_number", "created_at", "completed_at",
                      minutes_between("created_at", "completed_at").alias("completion_minutes"),
@@ -75,27 +70,23 @@ def batch_milestones(activity: DataFrame, service_desk: DataFrame) -> DataFrame:
 
 
 def upsert_activity_batch(spark: SparkSession, store_dir: str, activity_batch: DataFrame,
-                          service_desk: DataFrame, batch_id: str) -> int | None:
-    """Merge one activity batch into the stored milestones table.
+                          service_desk: DataFrame, batch_id: str) -> bool:
+    """Merge one batch of activity into the stored milestones.
 
-    The stored rows and the batch's partial rows are combined in one
-    aggregation by number (one shuffle); a number the batch does not touch
-    has a single row, which passes through unchanged.  Returns the
-    committed version, or ``None`` when this batch id was merged before.
+    Returns false when a batch of this id was merged before, so after a stop all batches can be offered again.
     """
-    store = VersionedTable(spark, store_dir, MILESTONE_SCHEMA)
-    state = store.committed()
-    latest, done = state
-    if str(batch_id) in done:
-        return None
-    stored = store.read(latest)
-    fresh = batch_milestones(activity_batch, service_desk)
-    merged = combine_milestones(stored.unionByName(fresh))
-    return store.commit(merged, str(batch_id), state=state)
+    table = PartialsTable(spark, store_dir, MILESTONE_SCHEMA)
+    return table.add(batch_milestones(activity_batch, service_desk), batch_id)
 
 
 def read_milestones(spark: SparkSession, store_dir: str) -> DataFrame:
-    return VersionedTable(spark, store_dir, MILESTONE_SCHEMA).read()
+    """The stored milestones, one row per ticket number."""
+    return combine_milestones(PartialsTable(spark, store_dir, MILESTONE_SCHEMA).read())
+
+
+def compact_milestones(spark: SparkSession, store_dir: str, new_store_dir: str) -> None:
+    """Write the stored milestones to a new table, as a single batch; later batches then go there."""
+    PartialsTable(spark, new_store_dir, MILESTONE_SCHEMA).add(read_milestones(spark, store_dir), store_dir)
 
 
 # ---------------------------------------------------------------- streams
@@ -109,149 +100,65 @@ def read_activity_stream(spark: SparkSession, path: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-TICKET_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("ticket_recid", T.LongType()),
-    T.StructField("created_recid", T.LongType()),
-    T.StructField("created_at", T.TimestampNTZType()),
-    T.StructField("completed_recid", T.LongType()),
-    T.StructField("completed_at", T.TimestampNTZType()),
-])
+def _start(activity: DataFrame, merge, checkpoint_dir: str, available_now: bool):
+    writer = activity.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def streaming_ticket_milestones(activity: DataFrame) -> DataFrame:
-    """Running per-ticket milestones of an activity stream (update mode).
+def start_milestones_stream(spark: SparkSession, activity: DataFrame, service_desk: DataFrame,
+                            sink_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start the milestone stream; returns the ``StreamingQuery``.
 
-    The state is keyed by ticket id and the stream is never joined: the
-    ticket-number lookup happens per micro-batch, for the changed tickets
-    only.  No watermark is set, so late rows are never dropped.
-    """
-    timed = F.col("activity_type").isNotNull() & F.col("modified_date").isNotNull()
-    a = activity.where(timed & F.col("service_desk_recid").isNotNull())
-    created = F.col("activity_type") == CREATED
-    completed = F.col("activity_type") == COMPLETED
-    return a.groupBy(F.col("service_desk_recid").alias("ticket_recid")).agg(
-        F.min(F.when(created, F.col("recid"))).alias("created_recid"),
-        F.min_by("modified_date", F.when(created, F.col("recid"))).alias("created_at"),
-        F.min(F.when(completed, F.col("recid"))).alias("completed_recid"),
-        F.min_by("modified_date", F.when(completed, F.col("recid"))).alias("completed_at"))
-
-
-def _merge_changed(stored: DataFrame, changed_tickets: DataFrame, service_desk: DataFrame):
-    """New milestone rows for the numbers whose tickets changed.
-
-    The changed tickets (a micro-batch's worth) are joined to their numbers
-    - the small side is broadcast, the ticket table is only scanned - and
-    combined with the stored rows of those numbers; stored values can only
-    be undercut, never raised, so the minimum of both is the new value.
-    Returns ``(previous rows of the touched numbers, their new rows)``.
+    A micro-batch that is replayed after a stop is recognised by its name.
     """
-    partial = (changed_tickets.join(ops.ticket_numbers(service_desk), "ticket_recid")
-               .select("sd_number", "created_recid", "created_at", "completed_recid", "completed_at"))
-    previous = stored.join(partial.select("sd_number"), "sd_number", "left_semi")
-    fresh = combine_milestones(previous.select(*partial.columns).unionByName(partial))
-    return previous, fresh
-
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_activity_batch(spark, sink_dir, batch, service_desk, merge_name(checkpoint_dir, batch_id))
 
-def _stage(batch: DataFrame, sink_dir: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Write a micro-batch's output once and read it back.
-
-    Reading the written copy (instead of re-running the batch plan) keeps
-    the stateful operator to one execution per micro-batch and survives
-    the loss of executors between the two uses.  A micro-batch that the sink
-    already holds is written too: Spark must see its state advance, or the
-    stream could not continue after a stop between the two commits.
-    """
-    spark = batch.sparkSession
-    path = f"{sink_dir.rstrip('/')}/_staging/batch={batch_id:012d}"
-    batch.write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return _start(activity, merge, checkpoint_dir, available_now)
 
 
-def start_milestones_stream(spark: SparkSession, activity: DataFrame, service_desk: DataFrame,
-                            sink_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Start the milestone stream; returns the ``StreamingQuery``."""
-    store = VersionedTable(spark, sink_dir, MILESTONE_SCHEMA)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = _stage(batch, sink_dir, batch_id, TICKET_PARTIAL_SCHEMA)
-        state, name = store.committed(), merge_name(checkpoint_dir, batch_id)
-        if name in state[1]:
-            return
-        stored = store.read(state[0])
-        _, fresh = _merge_changed(stored, changed, service_desk)
-        kept = stored.join(fresh.select("sd_number"), "sd_number", "left_anti")
-        store.commit(kept.unionByName(fresh), name, state=state)
-
-    writer = (streaming_ticket_milestones(activity).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _week_contributions(m: DataFrame, sign: int) -> DataFrame:
-    done = m.where(F.col("completion_minutes").isNotNull())
+def _by_week(milestones: DataFrame, sign: int) -> DataFrame:
+    done = milestones.where(F.col("completion_minutes").isNotNull())
     return done.select(week_ending("completed_at").alias("week_end"), F.lit(sign).cast("long").alias("tickets"),
-                       (micros_between("created_at", "completed_at") * F.lit(sign)).cast("decimal(38,0)").alias("sum_micros"))
+                       (micros_between("created_at", "completed_at") * sign).cast("decimal(38,0)").alias("sum_micros"))
 
 
 def start_weekly_completion_stream(spark: SparkSession, activity: DataFrame, service_desk: DataFrame,
                                    sink_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Start the weekly-trend stream; returns the ``StreamingQuery``.
 
-    Each micro-batch brings new milestones for the numbers it touched.  The
-    numbers' previous milestones (from the stored copy) are withdrawn from
-    their weeks and the new ones added, as exact integer sums; milestones
-    and weekly sums advance together under one store version.
+    The weeks are committed before the micro-batch's milestones.  So if a stop comes
+    between the two, the replay finds the weeks done and adds the milestones only.
     """
-    store = VersionedTable(spark, sink_dir, MILESTONE_SCHEMA)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = _stage(batch, sink_dir, batch_id, TICKET_PARTIAL_SCHEMA)
-        state, name = store.committed(), merge_name(checkpoint_dir, batch_id)
-        latest, done = state
-        if name in done:
-            return
-        stored = store.read(latest)
-        weekly = store.read_extra("weekly", WEEKLY_STATE_SCHEMA, latest)
-        previous, fresh = _merge_changed(stored, changed, service_desk)
-        delta = _week_contributions(previous, -1).unionByName(_week_contributions(fresh, 1))
-        new_weekly = (weekly.unionByName(delta).groupBy("week_end")
-                      .agg(F.sum("tickets").alias("tickets"), F.sum("sum_micros").cast("decimal(38,0)").alias("sum_micros"))
-                      .where(F.col("tickets") > 0))
-        kept = stored.join(fresh.select("sd_number"), "sd_number", "left_anti")
-        store.commit(kept.unionByName(fresh), name, extra={"weekly": new_weekly}, state=state)
-
-    writer = (streaming_ticket_milestones(activity).writeStream.outputMode("update")
-              .foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    stored = PartialsTable(spark, f"{sink_dir}/milestones", MILESTONE_SCHEMA)
+    weekly = VersionedTable(spark, f"{sink_dir}/weekly", WEEKLY_SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        name = merge_name(checkpoint_dir, batch_id)
+        part = checkpointed(batch_milestones(batch, service_desk))
+        version, done = weekly.committed()
+        if name not in done:
+            before = stored.read().join(part.select("sd_number"), "sd_number", "left_semi").select(part.columns)
+            changes = _by_week(combine_milestones(before), -1).unionByName(
+                _by_week(combine_milestones(before.unionByName(part)), 1))
+            weeks = (weekly.read(version).unionByName(changes).groupBy("week_end")
+                     .agg(F.sum("tickets").alias("tickets"), F.sum("sum_micros").cast("decimal(38,0)").alias("sum_micros"))
+                     .where(F.col("tickets") > 0))
+            weekly.commit(weeks, name, state=(version, done))
+        stored.add(part, name)
+
+    return _start(activity, merge, checkpoint_dir, available_now)
 
 
 def read_weekly_completion(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The weekly trend as stored: ``week_end, tickets, mean_minutes``."""
-    weekly = VersionedTable(spark, sink_dir, MILESTONE_SCHEMA).read_extra("weekly", WEEKLY_STATE_SCHEMA)
-    return weekly.select("week_end", "tickets",
-                         (F.col("sum_micros").cast("double") / F.col("tickets").cast("double")
-                          / F.lit(60_000_000.0)).alias("mean_minutes"))
-
-
-def run_milestones_stream(spark: SparkSession, activity_dir: str, service_desk: DataFrame, sink_dir: str,
-                          checkpoint_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """Process every activity file under ``activity_dir`` and return the sink table."""
-    q = start_milestones_stream(spark, read_activity_stream(spark, activity_dir, files_per_trigger),
-                                service_desk, sink_dir, checkpoint_dir)
-    q.awaitTermination()
-    return read_milestones(spark, sink_dir).select(
-        "sd_number", "created_at", "completed_at", "completion_minutes")
-
-
-def run_weekly_completion_stream(spark: SparkSession, activity_dir: str, service_desk: DataFrame,
-                                 sink_dir: str, checkpoint_dir: str,
-                                 files_per_trigger: int | None = 1) -> DataFrame:
-    """Process every activity file under ``activity_dir`` and return the weekly trend."""
-    q = start_weekly_completion_stream(spark, read_activity_stream(spark, activity_dir, files_per_trigger),
-                                       service_desk, sink_dir, checkpoint_dir)
-    q.awaitTermination()
-    return read_weekly_completion(spark, sink_dir)
+    return VersionedTable(spark, f"{sink_dir}/weekly", WEEKLY_SCHEMA).read().select(
+        "week_end", "tickets", (F.col("sum_micros").cast("double") / F.col("tickets").cast("double")
+                                / F.lit(MICROS_PER_MINUTE)).alias("mean_minutes"))
+
+
+def run_stream(start, spark: SparkSession, activity_dir: str, service_desk: DataFrame, sink_dir: str,
+               checkpoint_dir: str, files_per_trigger: int | None = None) -> None:
+    """Run one of the streams above over the activity files that it has not seen yet."""
+    start(spark, read_activity_stream(spark, activity_dir, files_per_trigger), service_desk, sink_dir,
+          checkpoint_dir).awaitTermination()

@@ -1,5 +1,9 @@
-"""A keyed table kept current by batch merges, restartable without loss.
+"""Tables kept current batch by batch, restartable without loss.
 
+:class:`PartialsTable` suits results that combine from parts in any order:
+each batch adds its own small part, and readers combine the parts.
+
+:class:`VersionedTable` suits small keyed tables that a batch changes in place.
 Open-source Spark has no ``MERGE INTO`` for plain Parquet, so the store
 keeps immutable versions: ``<path>/v=<version>/`` holds the whole table
 after one merge, and ``<path>/_log/`` holds one small JSON record per
@@ -17,6 +21,9 @@ driver only ever collects a handful of numbers.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,6 +42,39 @@ def merge_name(checkpoint_dir: str, batch_id: int) -> str:
     return f"{checkpoint_dir.rstrip('/')}#{batch_id}"
 
 
+class PartialsTable:
+    """One part per batch under ``path``; what a batch costs depends on that batch alone.
+
+    A part lies in a folder named for its batch and is recorded once complete.
+    A batch that is recorded is skipped; one that was interrupted is written again over its remains.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def add(self, part: DataFrame, batch_id: str) -> bool:
+        """Write a batch's part; false if the table already holds it."""
+        folder = f"batch={hashlib.sha256(batch_id.encode()).hexdigest()[:32]}"
+        record = self.spark.createDataFrame([(batch_id,)], "batch_id string")
+        if not self._read(f"{self.path}/done/{folder}", record.schema).isEmpty():
+            return False
+        part.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/parts/{folder}")
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/done/{folder}")
+        return True
+
+    def read(self) -> DataFrame:
+        """All parts' rows, not yet combined."""
+        return self._read(f"{self.path}/parts", self.schema).select(*self.schema.fieldNames())
+
+
 class VersionedTable:
     """A table under ``path`` replaced version by version."""
 
@@ -76,12 +116,9 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
-    def commit(self, df: DataFrame, batch_id: str, extra: dict | None = None,
-               state: tuple[int | None, set] | None = None) -> int | None:
-        """Write ``df`` (and optional companion tables) as the next version.
+    def commit(self, df: DataFrame, batch_id: str, state: tuple[int | None, set] | None = None) -> int | None:
+        """Write ``df`` as the next version.
 
-        ``extra`` maps a name to a DataFrame written beside the main table
-        under the same version, so several tables advance together.
         ``state`` is the caller's :meth:`committed` result, when it already
         read the log for this merge.  Returns the new version, or ``None``
         when ``batch_id`` was already committed.
@@ -91,15 +128,6 @@ class VersionedTable:
             return None
         version = 0 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(self.version_path(version))
-        for name, other in (extra or {}).items():
-            other.write.mode("overwrite").parquet(f"{self.version_path(version)}.{name}")
         record = self.spark.createDataFrame([(version, str(batch_id))], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log_path())
         return version
-
-    def read_extra(self, name: str, schema: T.StructType, version=_LATEST) -> DataFrame:
-        if version is _LATEST:
-            version, _ = self.committed()
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.version_path(version)}.{name}")

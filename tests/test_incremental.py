@@ -39,35 +39,43 @@ def test_upsert_any_split_equals_batch(spark, sf0001, scratch):
     for i, b in enumerate(batches):
         milestones.upsert_activity_batch(spark, store, b, desk, f"b{i}")
     # A batch delivered again is recognised and changes nothing.
-    assert milestones.upsert_activity_batch(spark, store, batches[0], desk, "b0") is None
+    assert milestones.upsert_activity_batch(spark, store, batches[0], desk, "b0") is False
     # A repeat under a new id is merged, and still changes nothing.
     milestones.upsert_activity_batch(spark, store, batches[1], desk, "b1-again")
     cols = ["sd_number", "created_at", "completed_at", "completion_minutes"]
     assert _rows(milestones.read_milestones(spark, store), cols) == _rows(
         tr.ticket_milestones_report(spark, sf0001), cols)
+    new = os.path.join(scratch, "compacted")
+    milestones.compact_milestones(spark, store, new)
+    assert _rows(milestones.read_milestones(spark, new), cols) == _rows(milestones.read_milestones(spark, store), cols)
 
 
-def _stream_input(spark, df, folder, parts=3):
-    for b in _split(df, parts):
-        b.coalesce(1).write.mode("append").parquet(folder)
-    return folder
+def _forget_last_commit(checkpoint):
+    """Leave a stream as a stop between the sink's commit and its own would."""
+    last = max((x for x in os.listdir(f"{checkpoint}/commits") if x.isdigit()), key=int)
+    os.remove(f"{checkpoint}/commits/{last}")
+    os.remove(f"{checkpoint}/commits/.{last}.crc")
 
 
-def test_milestone_and_weekly_streams_equal_batch(spark, sf0001, scratch):
+def test_milestone_stream_equals_batch_after_stops(spark, sf0001, scratch):
     activity = read_table(spark, sf0001, "service_desk_activity").select(*milestones.ACTIVITY_SCHEMA.fieldNames())
     desk = read_table(spark, sf0001, "service_desk")
-    src = _stream_input(spark, activity, os.path.join(scratch, "in"))
-    got = milestones.run_milestones_stream(spark, src, desk, os.path.join(scratch, "m"), os.path.join(scratch, "mc"))
+    src, sink, weekly, ckpt = (os.path.join(scratch, x) for x in ("in", "sink", "weekly", "ckpt"))
+    streams = ((milestones.start_milestones_stream, sink, ckpt), (milestones.start_weekly_completion_stream, weekly, ckpt + "w"))
+    for batch in _split(activity, 2):
+        batch.write.mode("append").parquet(src)
+        for start, out, checkpoint in streams:
+            milestones.run_stream(start, spark, src, desk, out, checkpoint)
+            _forget_last_commit(checkpoint)
+    for start, out, checkpoint in streams:
+        milestones.run_stream(start, spark, src, desk, out, checkpoint)
+        # A stream that starts anew reads everything again, and changes nothing.
+        milestones.run_stream(start, spark, src, desk, out, checkpoint + "-new")
     cols = ["sd_number", "created_at", "completed_at", "completion_minutes"]
-    assert _rows(got, cols) == _rows(tr.ticket_milestones_report(spark, sf0001), cols)
-    weekly = milestones.run_weekly_completion_stream(spark, src, desk, os.path.join(scratch, "w"),
-                                                     os.path.join(scratch, "wc"))
-    want = tr.weekly_frame(tr.ticket_milestones_report(spark, sf0001))
-    got_w = {r.week_end: (r.tickets, r.mean_minutes) for r in weekly.collect()}
-    want_w = {r.week_end: (r.tickets, r.mean_minutes) for r in want.collect()}
-    assert got_w.keys() == want_w.keys()
-    for k, (n, mean) in want_w.items():
-        assert got_w[k][0] == n and abs(got_w[k][1] - mean) <= 1e-9 * max(1.0, abs(mean))
+    want = tr.ticket_milestones_report(spark, sf0001)
+    assert _rows(milestones.read_milestones(spark, sink), cols) == _rows(want, cols)
+    weeks = ["week_end", "tickets", "mean_minutes"]
+    assert _rows(milestones.read_weekly_completion(spark, weekly), weeks) == _rows(tr.weekly_frame(want), weeks)
 
 
 def test_stream_restart_does_not_double_count(spark, sf0001, scratch):
@@ -94,9 +102,7 @@ def test_stream_continues_after_a_stop_between_its_two_commits(spark, sf0001, sc
     batches[0].coalesce(1).write.mode("append").parquet(src)
     costs.run_cost_stream(spark, src, sink, ckpt)
     # The sink holds the last micro-batch, but the stream's own record of it was never written.
-    last = max((x for x in os.listdir(f"{ckpt}/commits") if x.isdigit()), key=int)
-    os.remove(f"{ckpt}/commits/{last}")
-    os.remove(f"{ckpt}/commits/.{last}.crc")
+    _forget_last_commit(ckpt)
     batches[1].coalesce(1).write.mode("append").parquet(src)
     got = costs.run_cost_stream(spark, src, sink, ckpt)
     want = br.category_share_all_periods_frame(spark.read.parquet(f"{sf0001}/bill_details.parquet"))
