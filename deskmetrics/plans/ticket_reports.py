@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.functions.expressions import (
     DEFAULT_AS_OF,
+    MICROS_PER_MINUTE,
     as_timestamp_ntz,
     lookback_cutoff,
     mean_minutes,
@@ -32,7 +33,7 @@ from deskmetrics.functions.expressions import (
 )
 from deskmetrics.operators import tickets as ops
 from deskmetrics.session import checkpointed
-from deskmetrics.sources.tables import TicketTables
+from deskmetrics.sources.tables import TicketTables, read_table
 
 # ---------------------------------------------------------------- frames
 
@@ -287,6 +288,38 @@ def completion_time_quantiles_by_source_report(spark: SparkSession, source,
                 F.col("_q")[1].alias("p90_minutes")))
 
 
+def resolution_time_by_team_report(spark: SparkSession, source) -> DataFrame:
+    """How long each team held completed tickets between their creation and completion.
+
+    A ticket number is held by the team of its latest assigned event (null before the first).
+    A standing ticket can have a large share of all events, so events are ordered within
+    days, and each day continues to the first event of the ticket's next one.
+    """
+    t = TicketTables.read(spark, source)
+    teams = read_table(spark, source, "activity_assignees").where("team is not null").select("recid", "team").distinct()
+    done = milestones_frame(t).where("completed_at > created_at").select("sd_number", "created_at", "completed_at")
+    events = (t.activity.where("modified_date is not null").select("recid", "service_desk_recid", F.col("modified_date").alias("at"))
+              .distinct().join(teams, "recid")
+              .join(ops.ticket_numbers(t.service_desk).withColumnRenamed("ticket_recid", "service_desk_recid"), "service_desk_recid")
+              .select("sd_number", "recid", "team", "at", F.to_date("at").alias("day")))
+    days = (events.groupBy("sd_number", "day").agg(F.min("at").alias("first"))
+            .withColumn("next_day", F.lead("first").over(Window.partitionBy("sd_number").orderBy("day")))
+            .select("sd_number", "day", "next_day"))
+    following = F.lead("at").over(Window.partitionBy("sd_number", "day").orderBy("at", "recid"))
+    held = (events.withColumn("until", following).join(days, ["sd_number", "day"])
+            .select("sd_number", "team", "at", F.coalesce("until", "next_day").alias("until")))
+    first = events.groupBy("sd_number").agg(F.min("at").alias("until"))
+    unassigned = done.join(first, "sd_number", "left").select(
+        "sd_number", F.lit(None).cast("string").alias("team"), F.col("created_at").alias("at"),
+        F.coalesce("until", "completed_at").alias("until"))
+    spans = held.unionByName(unassigned).join(done, "sd_number").select("sd_number", "team", micros_between(
+        F.greatest("at", "created_at"), F.least("until", "completed_at")).cast("decimal(20,0)").alias("held"))
+    per_ticket = spans.where("held > 0").groupBy("team", "sd_number").agg(F.sum("held").alias("held"))
+    minutes = F.sum("held").cast("double") / F.lit(MICROS_PER_MINUTE)
+    return per_ticket.groupBy("team").agg(F.count("*").alias("tickets"), minutes.alias("held_minutes"),
+                                          (minutes / F.count("*")).alias("mean_minutes"))
+
+
 # ------------------------------------------------------- expected SQL
 # DuckDB SQL over the raw tables (registered as views under their names)
 # stating what the reports return for the default parameters.
@@ -444,3 +477,20 @@ WITH act AS (SELECT DISTINCT a.recid, s.sd_number, a.activity_type, a.modified_d
 SELECT sd_number, activity_type, min(recid) AS first_recid,
        arg_min(modified_date, recid) AS first_time, count(DISTINCT recid) AS events
 FROM act GROUP BY sd_number, activity_type"""
+
+RESOLUTION_TIME_BY_TEAM_SQL = """
+WITH act AS (SELECT DISTINCT a.recid, s.sd_number, a.activity_type, a.modified_date AS ts
+             FROM service_desk_activity a JOIN service_desk s ON a.service_desk_recid = s.recid
+             WHERE a.modified_date IS NOT NULL),
+m AS (SELECT sd_number, arg_min(ts, recid) FILTER (WHERE activity_type = 'typeCreated') AS created_at,
+             arg_min(ts, recid) FILTER (WHERE activity_type = 'typeCompleted') AS completed_at
+      FROM act GROUP BY sd_number),
+e AS (SELECT sd_number, recid, ts, team FROM act JOIN (SELECT DISTINCT recid, team FROM activity_assignees
+                                                       WHERE team IS NOT NULL) USING (recid)
+      UNION ALL SELECT sd_number, -1, TIMESTAMP '0001-01-01', NULL FROM m),
+h AS (SELECT *, lead(ts) OVER (PARTITION BY sd_number ORDER BY ts, recid) AS until FROM e),
+c AS (SELECT sd_number, team, date_diff('microsecond', greatest(ts, created_at), least(coalesce(until, completed_at), completed_at)) AS held
+      FROM h JOIN m USING (sd_number) WHERE completed_at > created_at)
+SELECT team, count(DISTINCT sd_number) AS tickets, CAST(sum(held) AS DOUBLE) / 60000000.0 AS held_minutes,
+       CAST(sum(held) AS DOUBLE) / 60000000.0 / count(DISTINCT sd_number) AS mean_minutes
+FROM c WHERE held > 0 GROUP BY team"""

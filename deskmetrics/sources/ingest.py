@@ -15,6 +15,8 @@ one or two period folders instead of a small file in every period.
 
 from __future__ import annotations
 
+import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +30,8 @@ LAKE_FOLDER = "deskmetrics_lake"
 
 
 def default_lake_dir(spark: SparkSession) -> str:
-    """The lake root below the cluster's shared checkpoint folder."""
-    return f"{shared_checkpoint_dir(spark)}/{LAKE_FOLDER}"
+    """A new lake root below the cluster's shared checkpoint folder."""
+    return f"{shared_checkpoint_dir(spark)}/{LAKE_FOLDER}-{uuid.uuid4().hex}"
 
 
 def lake_path(lake_dir: str, table: str) -> str:
@@ -116,6 +118,49 @@ def reload_bill_periods(spark: SparkSession, source, periods, lake_dir: str | No
             .select(F.col("bill_year").cast("int"), F.col("bill_month").cast("int"), "lines", "positive_cost"))
 
 
+def bill_table_name(year: int, month: int) -> str:
+    """The operational table that holds a month's bill lines: ``BILL_DETAILS_<yy><mm>``."""
+    if not (2000 <= year <= 2099 and 1 <= month <= 12):
+        raise ValueError(f"no monthly table for {year}-{month}")
+    return f"BILL_DETAILS_{year % 100:02d}{month:02d}"
+
+
+def load_monthly_bill_tables(spark: SparkSession, source_dir: str, periods=None, lake_dir: str | None = None,
+                             layout: str = "{table}.parquet") -> DataFrame:
+    """Load bill lines kept in one table per month into one lake dataset with each line's billing period.
+
+    The billing reports run on ``lake_dir`` afterwards.  ``periods`` are
+    ``(year, month)`` pairs, by default all months that have a table; a
+    requested month without one fails the load before anything is written.
+    ``layout`` says where below ``source_dir`` a table lies.  Returns one row per table: rows
+    read, distinct lines written and their positive cost.
+    """
+    lake_dir = lake_dir or default_lake_dir(spark)
+    root = f"{source_dir.rstrip('/')}/{layout}"
+    files = spark.read.parquet(root.format(table="BILL_DETAILS_[0-9][0-9][0-9][0-9]")).inputFiles()
+    found = {m[0] for m in (re.search(r"BILL_DETAILS_\d{2}(0[1-9]|1[0-2])(?!\d)", f) for f in files) if m}
+    names = sorted(found if periods is None else {bill_table_name(int(y), int(m)) for y, m in periods})
+    missing = [name for name in names if name not in found]
+    if missing or not names:
+        raise MissingPeriodError(f"bill table {missing[0]} does not exist" if missing else "no bill tables to load")
+
+    digits = F.regexp_extract("_metadata.file_path", r"BILL_DETAILS_(\d{4})", 1)
+    lines = spark.read.parquet(*[root.format(table=name) for name in names]).withColumns({
+        "bill_year": (F.substring(digits, 1, 2).cast("int") + 2000), "bill_month": F.substring(digits, 3, 2).cast("int")})
+    target = lake_path(lake_dir, "bill_details")
+    dedupe_bill_lines(lines).write.mode("overwrite").partitionBy(*PERIOD).parquet(target)
+
+    cost = F.sum(F.when(F.col("cost") > 0, F.col("cost"))).cast("decimal(28,2)")
+    read = lines.groupBy(*PERIOD).agg(F.count("*").alias("rows_read"))
+    written = spark.read.schema(lines.schema).parquet(target).groupBy(*PERIOD).agg(
+        F.count("*").alias("rows_written"), cost.alias("positive_cost"))
+    tables = spark.createDataFrame([(n, 2000 + int(n[-4:-2]), int(n[-2:])) for n in names],
+                                   "table_name string, bill_year int, bill_month int")
+    return tables.join(read, list(PERIOD), "left").join(written, list(PERIOD), "left").select(
+        "table_name", *PERIOD, F.coalesce("rows_read", F.lit(0)).cast("long").alias("rows_read"),
+        F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"), "positive_cost")
+
+
 DEFAULT_RELOAD_PERIODS = ((2020, 5), (2019, 5))
 
 

@@ -35,6 +35,9 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     "lists": {"recid": "integral", "value": "string"},
     "contacts": {"recid": "integral", "last_name": "string", "dept_hierarchy_recid": "integral"},
     "dept_hierarchy": {"recid": "integral", "name": "string"},
+    "activity_assignees": {"recid": "integral", "team": "string"},
+    "accounts": {"recid": "integral", "customer_contacts_recid": "integral", "dept_hierarchy_recid": "integral",
+                 "service": "string"},
     "bills": {
         "recid": "integral",
         "account_recid": "integral",

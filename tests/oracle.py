@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ("service_desk", "service_desk_activity", "lists", "contacts", "dept_hierarchy",
-          "bills", "bill_details")
+          "bills", "bill_details", "accounts", "activity_assignees")
 
 
 def duckdb_rows(root: str, sql: str):
