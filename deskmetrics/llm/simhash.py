@@ -134,7 +134,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of smallest id from each group of near duplicates."""
-    kept = near_duplicates(docs, shingle, max_bits, id_col, text_col).where(
-        F.col(id_col) == F.col("component_id")).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col] == kept["_kept"], "left_semi")
+    """``docs`` with only the document of smallest id from each group of near duplicates.
+
+    Rows without an id can't be told apart and stay, as do rows that repeat the id kept.
+    """
+    groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
+    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from deskmetrics.llm.storage import use_shared_checkpoints
 
-SHARD, QUERIES, LEAF = 16_384, 1_024, 128
+#: Vectors that one task searches, queries that it answers, and vectors in a ball that is not divided further.
+SHARD, QUERIES, LEAF = 16_384, 4_096, 128
 
 
 class BallTree:
@@ -125,19 +126,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     asked = asked.withColumn("home", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn(
         "block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
-    spread = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     keys, out = ["size", "shard", "block"], "query_id long, id long, score long"
 
-    def found(queries: DataFrame) -> DataFrame:
-        return spread.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(_search(k), out)
+    def found(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+        return vectors.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(_search(k), out)
 
-    first = found(asked.withColumn("shard", F.col("home")).withColumn("floor", F.lit(None).cast("double"))).checkpoint()
+    # At home a shard's queries are some of its own vectors, so they make one block and no vector is copied.
+    first = found(rows.withColumn("block", F.lit(0)), asked.withColumn("shard", F.col("home")).withColumn(
+        "block", F.lit(0)).withColumn("floor", F.lit(None).cast("double"))).checkpoint()
     result = first
     if shards > 1:
         floor = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("floor"))
         others = asked.join(floor, F.col("id") == F.col("query_id"), "left").drop("query_id").withColumn(
             "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard <> home")
-        result = first.union(found(others))
+        spread = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        result = first.union(found(spread, others))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return result.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

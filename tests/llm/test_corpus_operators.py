@@ -111,6 +111,12 @@ def test_near_duplicates(docs, rows, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_rows_without_id_stay(spark):
+    made_up = spark.createDataFrame([(None, "one two"), (None, "one two"), (4, "one two"), (5, "one two"), (4, "one two")],
+                                    "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in simhash.drop_near_duplicates(made_up).collect()) == [0, 0, 4, 4]
+
+
 @pytest.mark.parametrize("most", [1, 4])
 def test_no_close_fingerprint_is_missed(spark, most):
     rng = random.Random(most)
