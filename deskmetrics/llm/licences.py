@@ -1,8 +1,8 @@
 """Finding licence texts and notices by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and spellings that mean the same
-are levelled out first, so that copies which differ in these alone share a
-digest.  A document matches a licence as a whole, or by a single line that is a
+Case, punctuation, white space, line breaks, copyright statements, titles and
+spellings that mean the same are levelled out first, so that copies which differ
+in these alone share a digest.  A document matches a licence as a whole, or by a single line that is a
 licence notice.
 """
 
@@ -63,10 +63,17 @@ KNOWN = (
 )
 
 
+#: A line that says whose work it is: the word or sign with a year, a sign or a placeholder after it, or names of a group.
+STATEMENT = (r"^\W*(?:portions )?(?:(?:copyright\b|\(c\)|©|&copy;)\W*(?:\(c\)|©|&copy;|\d{4}\b|[<\[{]|copyright\b)"
+             r"|copyright\b.*\b(?:authors|contributors|developers|et al)\b\W*(?:all rights reserved\W*)?$).*")
+#: Names of short licences that often stand above their text.
+TITLE = r"^(?:(?:the |an? )?(?:(?:mit|isc|bsd|expat|x11|new|revised|modified|simplified|original|or|[0-4] clause) )*license (?:(?:mit|isc|bsd|expat|x11) )*)+(?=\S)"
+
+
 def canonical_lines(text: Column) -> Column:
-    """The text's lines in canonical form, without empty and copyright lines."""
+    """The text's lines in canonical form, without empty lines and copyright statements."""
     def level(line: Column) -> Column:
-        line = F.regexp_replace(F.lower(line), r"^\W*(copyright\b|\(c\)|©|all rights reserved).*", "")
+        line = F.regexp_replace(F.regexp_replace(F.lower(line), STATEMENT, ""), r"^\W*(?:all )?rights reserved\b", "")
         line = F.concat(F.lit(" "), F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
         for a, b in SAME:
             line = F.replace(line, F.lit(f" {a} "), F.lit(f" {b} "))
@@ -75,6 +82,11 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), r"[\n\r]+"), level), lambda x: x != "")
 
 
+def canonical_text(lines: Column) -> Column:
+    """Canonical lines as one text, the same however it was wrapped, without a title above it."""
+    return F.regexp_replace(F.array_join(lines, " "), TITLE, "")
+
+
 def digest(canonical: Column) -> Column:
     return F.sha2(canonical, 256)
 
@@ -94,7 +106,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id"
     spark = docs.sparkSession
     known = spark.createDataFrame(KNOWN, "licence string, text string") if known is None else known
     lines = canonical_lines(F.col("text"))
-    rows = known.where("licence is not null").groupBy(F.array_join(lines, " ").alias("canonical")).agg(
+    rows = known.where("licence is not null").groupBy(canonical_text(lines).alias("canonical")).agg(
         F.min("licence").alias("licence"), F.min(F.size(lines)).alias("lines")).where("canonical <> ''").collect()
     digests = spark.createDataFrame([(r["canonical"], r["licence"]) for r in rows], "canonical string, whole string").select(
         digest(F.col("canonical")).alias("digest"), "whole")
@@ -102,6 +114,6 @@ def scan(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id"
     names = F.create_map(*[F.lit(x) for pair in notices.items() for x in pair]).cast("map<string,string>")
     found = F.array_intersect("lines", F.lit(list(notices)) if notices else F.array().cast("array<string>"))
     return (docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("lines"))
-            .select(id_col, digest(F.array_join("lines", " ")).alias("digest"),
+            .select(id_col, digest(canonical_text(F.col("lines"))).alias("digest"),
                     F.array_sort(F.array_distinct(F.transform(found, lambda x: names[x]))).alias("notices"))
             .join(F.broadcast(digests), "digest", "left").select(id_col, "digest", "whole", "notices"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -146,6 +147,17 @@ def test_licences(spark, none):
     assert licences.scan(none).count() == 0
 
 
+@pytest.mark.parametrize("name,text", [("MIT", licences.MIT_TEXT), ("ISC", licences.ISC_TEXT)])
+def test_licences_in_any_wrapping(spark, name, text):
+    title, _, *body = text.splitlines()
+    heads = [f"{title}\n\nCopyright (c) 2031 A. Person\n\n", f"The {title} ({name})\n\nCopyright 2031, A. Person. All rights reserved.\n\n",
+             "© 2031 A. Person\nAll rights reserved.\n"]
+    texts = [head + textwrap.fill(" ".join(body), width) for head in heads for width in (*range(60, 82), 10**6)]
+    assert any(line.lower().startswith("copyright ") for t in texts for line in t.splitlines()[4:])
+    got = licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.whole for r in got} == {name} and len({r.digest for r in got}) == 1
+
+
 def test_fingerprints_of_edited_texts(docs, rows, none, monkeypatch):
     monkeypatch.setattr(syncmers, "PART_BYTES", 20_000)
     got = {r.doc_id: r for r in syncmers.edited_likeness(docs).collect()}
