@@ -158,6 +158,38 @@ def test_licences_in_any_wrapping(spark, name, text):
     assert {r.whole for r in got} == {name} and len({r.digest for r in got}) == 1
 
 
+def test_full_texts_of_long_licences(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    texts, want = [], []
+    for file in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, file), encoding="utf-8") as f:
+            text = f.read()
+        terms = text.split("END OF TERMS AND CONDITIONS")[0].split("ADDENDUM: How to use")[0]
+        for copy in (text, terms, *("\n\n".join(textwrap.fill(x, width) for x in terms.split("\n\n")) for width in (60, 66, 75, 100, 10**6))):
+            texts.append(copy)
+            want.append(file.removesuffix(".txt").split("_")[0])
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "BSD-3-Clause", "MPL-2.0", "CC0-1.0"} <= set(want)
+    got = {r.doc_id: r.whole for r in licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert [(i, w, got[i]) for i, w in enumerate(want) if got[i] != w] == []
+    mixed = texts[0] + "\nOther terms apply as well."
+    assert licences.scan(spark.createDataFrame([(1, mixed)], "doc_id int, text string")).first().whole is None
+
+
+@pytest.mark.parametrize("line,name", [
+    ("Released under the Apache License, Version 2.0.", "Apache-2.0"),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file', "Apache-2.0"),
+    ("Licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+    ("This program is distributed under the terms of the GPLv2+.", "GPL-2.0-or-later"),
+    ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1-or-later"),
+    ("The text is available under the Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("This code is not licensed under the MIT License.", None),
+    ("Licensed under the terms of our contract.", None),
+])
+def test_licence_notices(spark, line, name):
+    got = licences.scan(spark.createDataFrame([(1, f"Some prose.\n{line}\nMore prose."), (2, line)], "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.whole, r.notices) for r in got} == {1: (None, [name] if name else []), 2: (name, [name] if name else [])}
+
+
 def test_fingerprints_of_edited_texts(docs, rows, none, monkeypatch):
     monkeypatch.setattr(syncmers, "PART_BYTES", 20_000)
     got = {r.doc_id: r for r in syncmers.edited_likeness(docs).collect()}
