@@ -56,15 +56,16 @@ def text_fingerprints(column: pa.Array, shingle: int) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and the signed 64-bit ``fingerprint`` of every row's whole text."""
+    """``id_col``, the signed 64-bit ``fingerprint`` of every row's whole text, and ``text_hash``, which tells texts of one id apart."""
     def task(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 bits = text_fingerprints(part.column("text"), shingle).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(bits)], [id_col, "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(bits), part.column("text_hash")],
+                                                 [id_col, "fingerprint", "text_hash"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        task, f"`{id_col}` long, fingerprint long")
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash")).mapInArrow(
+        task, f"`{id_col}` long, fingerprint long, text_hash long")
 
 
 def ring_masks(segments: int) -> list[int]:
@@ -122,14 +123,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col
     link like any other.  Copies share a fingerprint and are compared once.
     Repeated rows stay; an empty table gives an empty result.
     """
+    return _grouped(docs, shingle, max_bits, id_col, text_col).select(
+        id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``fingerprints`` with their ``component_id``."""
     use_shared_checkpoints(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
     roots = connected_components(linked_fingerprints(distinct, max_bits))
     groups = distinct.join(roots, F.col("first") == F.col("node"), "left").select(
         F.col("fingerprint").alias("of"), F.coalesce("root", "first").alias("component_id"))
-    return prints.join(groups, F.col("fingerprint") == F.col("of")).select(
-        id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(groups, F.col("fingerprint") == F.col("of")).drop("of")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
@@ -137,7 +143,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, i
     """``docs`` with only the document of smallest id from each group of near duplicates.
 
     Rows without an id can't be told apart and stay, as do rows that repeat the id kept.
+    Where an id has several texts, each is judged by its own group.
     """
-    groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    groups = _grouped(docs, shingle, max_bits, id_col, text_col)
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"), F.col("text_hash").alias("_text"))
+    return docs.join(dropped, (docs[id_col] == dropped["_dropped"]) & (F.xxhash64(docs[text_col]) == dropped["_text"]), "left_anti")

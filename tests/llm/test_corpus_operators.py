@@ -118,6 +118,12 @@ def test_rows_without_id_stay(spark):
     assert sorted(r.doc_id or 0 for r in simhash.drop_near_duplicates(made_up).collect()) == [0, 0, 4, 4]
 
 
+def test_repeated_ids_with_different_texts(spark):
+    made_up = spark.createDataFrame([(1, "one two"), (4, "one two"), (4, "other words here"), (6, "other words here"), (7, None), (8, None)],
+                                    "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(made_up).collect())) == [(1, "one two"), (4, "other words here"), (7, None)]
+
+
 @pytest.mark.parametrize("most", [1, 4])
 def test_no_close_fingerprint_is_missed(spark, most):
     rng = random.Random(most)
