@@ -4,24 +4,26 @@ Every split pattern of the supported tokenizers ends a piece where visible text
 is followed by white space, and where an ASCII letter or digit is followed by ASCII punctuation.
 Texts can be cut at those places without changing a single token.  A batch's text
 is cut there, equal pieces are found with Arrow's dictionary encoding, and
-only pieces that the worker hasn't met before go to the tokenizer.  Special
+only pieces that the worker doesn't remember go to the tokenizer.  It remembers pieces by
+two 64-bit hashes in plain arrays, within a fixed number of bytes.  Special
 tokens' strings hold no such place (the bar, which they do hold, is never cut at).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.arrow_text import slices, text_bytes
+from deskmetrics.llm.arrow_text import slices, text_bytes, word_hashes
 
-#: Pieces that one worker remembers before it starts anew (about 100 bytes each).
-REMEMBERED = 1_500_000
-PIECES_AT_ONCE = 1 << 20
+#: Bytes of pieces that one worker remembers before it starts anew.
+REMEMBERED = 40 << 20
+PIECES_AT_ONCE = 1 << 18
 
 _SPACE, _PUNCT, _OTHER, _ALNUM = 1, 2, 3, 4
 _CLASS = np.zeros(256, np.uint8)
@@ -49,7 +51,14 @@ class Encoder:
     def __init__(self, path: str, ids: bool):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.ids, self.known = Tokenizer.from_file(path), ids, {}
+        self.tokenizer, self.ids = Tokenizer.from_file(path), ids
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all pieces: ``keys`` (ascending) and ``checks`` are their hashes, ``starts`` and ``sizes`` their place in ``flat``."""
+        self.keys, self.checks = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        self.starts, self.sizes, self.flat = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, self.kind)
 
     @classmethod
     def of(cls, path: str, ids: bool) -> "Encoder":
@@ -64,17 +73,34 @@ class Encoder:
             kept[path, ids] = cls(path, ids)
         return kept[path, ids]
 
-    def pieces(self, texts: list[bytes]) -> list:
-        """What each piece encodes to: its number of ids, or its ids as 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = [x for x in texts if x not in known]
+    def pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``flat`` the ids of each piece start, and how many they are."""
+        if sum(x.nbytes for x in (self.keys, self.checks, self.starts, self.sizes, self.flat)) > REMEMBERED:
+            self.forget()
+        data, edges = text_bytes(texts)
+        key, check = (word_hashes(data, edges[:-1], edges[1:], kind) for kind in (0, 1))
+        at = np.searchsorted(self.keys, key)
+        known = at < len(self.keys)
+        known[known] = (self.keys[at[known]] == key[known]) & (self.checks[at[known]] == check[known])
+        start, size = np.zeros(len(key), np.int32), np.zeros(len(key), np.int32)
+        start[known], size[known] = self.starts[at[known]], self.sizes[at[known]]
+        new = np.flatnonzero(~known)
+        if not len(new):
+            return start, size
+        values = [self.flat]
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)
-            known.update(zip(part, (np.array(x.ids, np.uint32).tobytes() for x in found) if self.ids else map(len, found)))
-        return [known[x] for x in texts]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts.take(pa.array(part)).to_pylist(), add_special_tokens=False)]
+            size[part] = list(map(len, found))
+            if self.ids:
+                values.append(np.fromiter(chain.from_iterable(found), self.kind, int(size[part].sum())))
+        start[new] = len(self.flat) + np.cumsum(size[new]) - size[new]
+        self.flat = np.concatenate(values)
+        new = new[np.argsort(key[new])]
+        place = np.searchsorted(self.keys, key[new])
+        self.keys, self.checks = np.insert(self.keys, place, key[new]), np.insert(self.checks, place, check[new])
+        self.starts, self.sizes = np.insert(self.starts, place, start[new]), np.insert(self.sizes, place, size[new])
+        return start, size
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray | None]:
         """The number of ids of each text (null: none), and all ids in a row if this encoder keeps ids."""
@@ -83,20 +109,14 @@ class Encoder:
         sizes, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
         for i in range(0, len(cuts) - 1, PIECES_AT_ONCE):
             edges = cuts[i:i + PIECES_AT_ONCE + 1]
-            array = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1,
+            array = pa.Array.from_buffers(pa.large_string(), len(edges) - 1,
                                           [None, pa.py_buffer(edges - edges[0]), pa.py_buffer(data[edges[0]:edges[-1]])])
             coded = array.dictionary_encode()
             which = coded.indices.to_numpy()
-            found = self.pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            if not self.ids:
-                sizes.append(np.array(found, np.int64)[which])
-                continue
-            length = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            flat = np.frombuffer(b"".join(found), np.uint32)
-            size = length[which]
-            start = (np.cumsum(length) - length)[which] - (np.cumsum(size) - size)
-            values.append(flat[np.arange(size.sum()) + np.repeat(start, size)])
+            start, size = (x[which].astype(np.int64) for x in self.pieces(coded.dictionary))
             sizes.append(size)
+            if self.ids:
+                values.append(self.flat[np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)].astype(np.uint32))
         total = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
         at = total[np.searchsorted(cuts, offsets)]
         return np.diff(at), np.concatenate(values) if self.ids else None
