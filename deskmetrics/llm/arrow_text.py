@@ -19,6 +19,10 @@ SLICE_BYTES = 2 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that are no part of a term: all ASCII but letters.
+NO_LETTER = np.array([c < 0x80 and not chr(c).isalpha() for c in range(256)])
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
 
 _RNG = np.random.default_rng(20240229)
 BYTE_CODE = _RNG.integers(0, 2**64, (2, 256), dtype=np.uint64)
@@ -60,9 +64,9 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     pa.default_memory_pool().release_unused()
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each text (and after all)."""
-    full = ~SPACE[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each text (and after all); ``outside`` marks the bytes between words."""
+    full = ~outside[data]
     first, last = full.copy(), full.copy()
     first[1:] &= ~full[:-1]
     last[:-1] &= ~full[1:]
@@ -73,6 +77,20 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def coded_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Every term of the texts in order, as the number of its text and its place in the array of distinct terms.
+
+    Terms are maximal runs of letters and characters beyond ASCII; only A-Z is lower-cased.
+    """
+    data, offsets = text_bytes(column)
+    starts, ends, before = word_bounds(data, offsets, NO_LETTER)
+    size = ends - starts
+    at = np.concatenate([[0], np.cumsum(size)])
+    joined = _LOWER[data[np.arange(at[-1]) + np.repeat(starts - at[:-1], size)]]
+    coded = pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(at), pa.py_buffer(joined)]).dictionary_encode()
+    return np.repeat(np.arange(len(column)), np.diff(before)), coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a fixed bijection)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.llm import (licences, mixing, packing, simhash, substrings, syncmers, token_store, tokens, topk,
-                             toxicity)
+from deskmetrics.llm import (centroids, disclosure, divergence, licences, mixing, packing, simhash, substrings, syncmers,
+                             token_store, tokens, topk, toxicity)
 from deskmetrics.session import shared_checkpoint_dir
 
 #: Texts that score this or more count as toxic.
@@ -92,3 +92,19 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{shared_checkpoint_dir(spark)}/token_store-{uuid.uuid4().hex}"
     token_store.write_token_store(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), path, end_id=2)
     return token_store.read_token_store(spark, path, with_ids=False)
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the ten terms that mark each source."""
+    return divergence.source_divergence(table(spark, folder, "documents"), least_docs=10, top=10)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where all documents hold personal data, and words that would reveal it."""
+    found = disclosure.personal_data(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings around 16 centroids, after three rounds."""
+    return centroids.centroid_clusters(table(spark, folder, "embeddings"), k=16, rounds=3)
