@@ -283,6 +283,25 @@ def forecast(y: np.ndarray, phi: float, ma1: float, ma2: float, sma: float,
     return np.array(ext[n:])
 
 
+def forecast_deviation(n_obs: int, phi: float, ma1: float, ma2: float, sma: float, sigma2: float, horizon: int) -> np.ndarray:
+    """Standard deviations of ``y[n+1..n+horizon]`` around their :func:`forecast`, given all ``n_obs`` values of ``y``.
+
+    The differences to come have the covariance ``C_ff - C_fo C_oo^-1 C_of``; their errors add up as ``y`` is put together again.
+    """
+    m = n_obs - SEASON - 1
+    g = sigma2 * arma_autocov(phi, ma_polynomial(ma1, ma2, sma), m + horizon)
+    c_fo = g[(m + np.arange(horizon))[:, None] - np.arange(m)[None, :]]
+    cov = _toeplitz(g, horizon) - c_fo @ np.linalg.solve(_toeplitz(g, m), c_fo.T)
+    carried = np.eye(horizon)  # how an error of each difference moves each later value
+    for t in range(1, horizon):
+        carried[t] += carried[t - 1]
+        if t >= SEASON:
+            carried[t] += carried[t - SEASON]
+        if t > SEASON:
+            carried[t] -= carried[t - SEASON - 1]
+    return np.sqrt(np.maximum(0.0, np.einsum("ij,jk,ik->i", carried, cov, carried)))
+
+
 # ------------------------------------------------- grouped pandas tasks
 # Input frames carry ``series_key``, ``y`` and one or more order columns
 # named ``o0``, ``o1``, ... (sorted on, in that order).
@@ -320,20 +339,23 @@ def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def fit_and_forecast_group(horizon: int):
     """A task that fits one series and forecasts it, with the coefficients on every row.
 
-    ``coefficients`` holds intercept, ar, ma1, ma2, seasonal ma and sigma2.  A
-    series without a fit yields one row with its status and a null ``step_ahead``.
+    ``coefficients`` holds intercept, ar, ma1, ma2, seasonal ma and sigma2, ``error_sd`` the forecast's standard deviation and
+    ``last`` the series' last value of ``o0``.  A series without a fit yields one row with its status and a null ``step_ahead``.
     """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = _ordered_values(pdf)
+        pdf = _ordered(pdf)
+        y = pdf["y"].astype(float).to_numpy()
         r = fit(y)
-        row = {"series_key": pdf["series_key"].iloc[0], "n_obs": len(y), "status": r["status"]}
+        row = {"series_key": pdf["series_key"].iloc[0], "n_obs": len(y), "status": r["status"], "last": pdf["o0"].iloc[-1]}
         if r["status"] != STATUS_OK:
-            return pd.DataFrame([{**row, "step_ahead": None, "forecast": None, "coefficients": None}])
-        values = forecast(y, r["ar"], r["ma1"], r["ma2"], r["sma"], r["intercept"], horizon)
-        coefficients = [float(r[c]) for c in ("intercept", "ar", "ma1", "ma2", "sma", "sigma2")]
-        return pd.DataFrame([{**row, "step_ahead": k, "forecast": float(v), "coefficients": coefficients}
-                             for k, v in enumerate(values, 1)])
+            return pd.DataFrame([{**row, "step_ahead": None, "forecast": None, "error_sd": None, "coefficients": None}])
+        model = [r[c] for c in ("ar", "ma1", "ma2", "sma")]
+        values = forecast(y, *model, r["intercept"], horizon)
+        errors = forecast_deviation(len(y), *model, r["sigma2"], horizon)
+        coefficients = [float(c) for c in (r["intercept"], *model, r["sigma2"])]
+        return pd.DataFrame([{**row, "step_ahead": k, "forecast": float(v), "error_sd": float(e), "coefficients": coefficients}
+                             for k, (v, e) in enumerate(zip(values, errors), 1)])
 
     return run
 

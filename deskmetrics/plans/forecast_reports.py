@@ -94,6 +94,20 @@ def forecast_series(df: DataFrame, key: str, order, value: str, horizon: int = H
     return out.withColumnRenamed("series_key", key)
 
 
+def interval_series(df: DataFrame, key: str, order, value: str, horizon: int = HORIZON) -> DataFrame:
+    """Like :func:`forecast_series` with each series' own fit, with the forecasts' ``error_sd`` and the ``coefficients``."""
+    last_type = df.schema[order if isinstance(order, str) else order[0]].dataType
+    schema = _forecast_schema(df.schema[key].dataType).add("error_sd", "double").add("coefficients", T.ArrayType(T.DoubleType())).add("last", last_type)
+    out = _as_series(df, key, order, value).groupBy("series_key").applyInPandas(sarima.fit_and_forecast_group(int(horizon)), schema)
+    return out.withColumnRenamed("series_key", key)
+
+
+def monthly_totals(clean: DataFrame) -> DataFrame:
+    """All accounts' clean totals summed per calendar month, as one ``series``."""
+    return clean.groupBy(F.trunc("bill_date", "month").alias("month")).agg(F.sum("total").cast("double").alias("total")).withColumn(
+        "series", F.lit("all"))
+
+
 def holdout_series(df: DataFrame, key: str, order, value: str, horizon: int = HORIZON) -> DataFrame:
     """Score the model per series on its last ``horizon`` values (one row per key)."""
     key_type = df.schema[key].dataType
@@ -249,15 +263,10 @@ def total_bill_forecast_report(spark: SparkSession, source, horizon: int = HORIZ
     row per month, however many bills there are.  Forecast rows carry the fitted coefficients;
     a series without a fit has history rows only, and :func:`recorded` stores its status.
     """
-    monthly = (ops.clean_bills(read_bills(spark, source)).groupBy(F.trunc("bill_date", "month").alias("month"))
-               .agg(F.sum("total").cast("double").alias("total")))
+    monthly = monthly_totals(ops.clean_bills(read_bills(spark, source)))
     history = monthly.withColumn("step", F.row_number().over(Window.orderBy("month")).cast("int"))
-    schema = _forecast_schema(T.StringType()).add("coefficients", T.ArrayType(T.DoubleType()))
-    series = monthly.select(F.lit("all").alias("series_key"), F.col("month").alias("o0"), F.col("total").alias("y"))
-    f = recorded(series.groupBy("series_key").applyInPandas(sarima.fit_and_forecast_group(int(horizon)), schema),
-                 "series_key", "total", status_dir).where(F.col("step_ahead").isNotNull())
-    last = monthly.agg(F.max("month").alias("last")).select(F.lit("all").alias("series_key"), "last")
-    ahead = f.join(last, "series_key").select(
+    f = recorded(interval_series(monthly, "series", "month", "total", horizon), "series", "total", status_dir)
+    ahead = f.where(F.col("step_ahead").isNotNull()).select(
         (F.col("n_obs") + F.col("step_ahead")).cast("int").alias("step"), F.lit("forecast").alias("kind"),
         F.add_months("last", F.col("step_ahead")).alias("month"), F.col("forecast").alias("total"), "coefficients")
     return history.select("step", F.lit("history").alias("kind"), "month", "total",

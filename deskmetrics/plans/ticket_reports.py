@@ -28,6 +28,7 @@ from deskmetrics.functions.expressions import (
     lookback_cutoff,
     mean_minutes,
     micros_between,
+    minutes_between,
     ntz_literal,
     week_ending,
 )
@@ -90,6 +91,21 @@ def milestones_frame(t: TicketTables) -> DataFrame:
         "sd_number", "created_at", "completed_at", "completion_minutes")
 
 
+def sourced_milestones_frame(t: TicketTables) -> DataFrame:
+    """Milestones over all tickets of a number with the number's first source, for numbers that have one.
+
+    Both come from one per-ticket rollup of the activity and one aggregation by number.
+    """
+    attrs = ops.ticket_attributes(t.service_desk, t.lists, t.contacts, t.dept, how="left")
+    per_number = (ops.ticket_activity_rollup(t.activity).join(attrs, "ticket_recid").groupBy("sd_number").agg(
+        F.bool_or("has_timed").alias("_timed"),
+        F.min_by("created_at", F.when(F.col("has_timed"), F.col("created_recid"))).alias("created_at"),
+        F.min_by("completed_at", F.when(F.col("has_timed"), F.col("completed_recid"))).alias("completed_at"),
+        F.min_by("source", F.when(F.col("linked") & F.col("source").isNotNull(), F.col("first_recid"))).alias("source"),
+    ))
+    return per_number.where(F.col("_timed") & F.col("source").isNotNull()).drop("_timed")
+
+
 def report_frame(orders: DataFrame, by: str = "source") -> DataFrame:
     """The whole report in long form: ``(section, label, position, value)``."""
     if by not in ("source", "department"):
@@ -172,9 +188,7 @@ def open_ticket_backlog_report(spark: SparkSession, source, as_of=DEFAULT_AS_OF)
     completion; running sums of these changes over the source's calendar are the backlog.
     Windows run over one row per source and week.
     """
-    t = TicketTables.read(spark, source)
-    named = ticket_first_attributes_report(spark, source).where(F.col("source").isNotNull()).select("sd_number", "source")
-    tickets = milestones_frame(t).where(F.col("created_at").isNotNull()).join(named, "sd_number").select(
+    tickets = sourced_milestones_frame(TicketTables.read(spark, source)).where(F.col("created_at").isNotNull()).select(
         "source", week_ending("created_at").alias("opened"), week_ending("completed_at").alias("closed"))
     # A ticket completed within the week of its creation, or before, is open at no week's end.
     counts = F.when(F.col("closed") <= F.col("opened"), 0).otherwise(1)
@@ -260,27 +274,13 @@ def completion_time_quantiles_by_source_report(spark: SparkSession, source,
                                                accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of minutes to completion per source.
 
-    Milestones (over all tickets of a number) and first attributes (over
-    linked tickets) come from one per-ticket rollup and one aggregation by
-    number.  ``percentile_approx`` keeps a mergeable sketch per source, so
+    ``percentile_approx`` keeps a mergeable sketch per source, so
     a dominant source is aggregated map-side like any other; with the
     default accuracy the rank error is at most 0.01% of the group.
     """
-    t = TicketTables.read(spark, source)
-    rollup = ops.ticket_activity_rollup(t.activity)
-    attrs = ops.ticket_attributes(t.service_desk, t.lists, t.contacts, t.dept, how="left")
-    linked = F.col("linked")
-    per_number = (rollup.join(attrs, "ticket_recid").groupBy("sd_number").agg(
-        F.bool_or("has_timed").alias("_timed"),
-        F.min_by("created_at", F.when(F.col("has_timed"), F.col("created_recid"))).alias("created_at"),
-        F.min_by("completed_at", F.when(F.col("has_timed"), F.col("completed_recid"))).alias("completed_at"),
-        F.min_by("source", F.when(linked & F.col("source").isNotNull(), F.col("first_recid"))).alias("source"),
-    ))
     minutes = F.col("completion_minutes")
-    rows = (per_number.where("_timed")
-            .withColumn("completion_minutes", F.timestamp_diff("MICROSECOND", "created_at", "completed_at")
-                        / F.lit(60_000_000.0))
-            .where(F.col("source").isNotNull() & minutes.isNotNull()))
+    rows = sourced_milestones_frame(TicketTables.read(spark, source)).withColumn(
+        "completion_minutes", minutes_between("created_at", "completed_at")).where(minutes.isNotNull())
     return (rows.groupBy("source").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.percentile_approx(minutes, [0.5, 0.9], accuracy).alias("_q"))
