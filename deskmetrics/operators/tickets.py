@@ -320,9 +320,8 @@ def pivot_milestones(first_times: DataFrame, types=None) -> DataFrame:
     return first_times.groupBy("sd_number").agg(*columns)
 
 
-def stored_types(activity: DataFrame) -> list[str]:
-    """Distinct activity types of typed, timed rows (a one-column scan)."""
-    rows = (activity.where(F.col("activity_type").isNotNull() & F.col("modified_date").isNotNull()
-                           & F.col("service_desk_recid").isNotNull())
-            .select("activity_type").distinct().collect())
-    return [r[0] for r in rows]
+def stored_types(activity: DataFrame, service_desk: DataFrame) -> list[str]:
+    """Distinct activity types of the typed, timed rows of known tickets."""
+    known = service_desk.select(F.col("recid").alias("service_desk_recid"))
+    pairs = activity.where(_timed()).select("service_desk_recid", "activity_type").distinct()
+    return [r[0] for r in pairs.join(known, "service_desk_recid", "left_semi").select("activity_type").distinct().collect()]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskmetrics.operators import billing as billing_ops
-from deskmetrics.operators import sarima
+from deskmetrics.operators import level_shifts, sarima
 from deskmetrics.operators import series as ops
 from deskmetrics.session import shared_checkpoint_dir
 from deskmetrics.sources.tables import read_bill_details, read_bills
@@ -26,6 +26,7 @@ from deskmetrics.sources.tables import read_bill_details, read_bills
 # Workers receive the model code with the task, so they need not have this
 # package installed.
 cloudpickle.register_pickle_by_value(sarima)
+cloudpickle.register_pickle_by_value(level_shifts)
 
 HORIZON = 12
 
@@ -273,24 +274,39 @@ def total_bill_forecast_report(spark: SparkSession, source, horizon: int = HORIZ
                           F.lit(None).cast("array<double>").alias("coefficients")).unionByName(ahead)
 
 
+def outlying_bills(clean: DataFrame, factor: int = 100) -> DataFrame:
+    """Clean bills with their account's ``median_total`` and, where they lie far outside, the ``direction``: high or low."""
+    median = F.percentile("total", F.lit(0.5)).over(Window.partitionBy("account_recid"))
+    return clean.withColumn("median_total", median).withColumn(
+        "direction", F.when(F.col("total") >= F.col("median_total") * factor, F.lit("high"))
+        .when(F.col("total") * factor <= F.col("median_total"), F.lit("low")))
+
+
 def bill_total_outliers_report(spark: SparkSession, source, factor: int = 100, side_table: str | None = None) -> DataFrame:
     """Clean bills whose total is ``factor`` times the account's median or more, or that fraction of it or less.
 
     The outliers are written to ``side_table`` (by default a new folder below the shared
     checkpoint folder), which a model fit can leave out by ``recid``, and returned as written.
     """
-    account = Window.partitionBy("account_recid")
-    bills = ops.clean_bills(read_bills(spark, source)).withColumn(
-        "median_total", F.percentile("total", F.lit(0.5)).over(account))
-    direction = (F.when(F.col("total") >= F.col("median_total") * factor, F.lit("high"))
-                 .when(F.col("total") * factor <= F.col("median_total"), F.lit("low")))
-    found = bills.withColumn("direction", direction).where(F.col("direction").isNotNull()).select(
+    found = outlying_bills(ops.clean_bills(read_bills(spark, source)), factor).where(F.col("direction").isNotNull()).select(
         "recid", "account_recid", "bill_date", "total", "median_total", "direction")
     path = side_table or f"{shared_checkpoint_dir(spark)}/deskmetrics_outliers-{uuid.uuid4().hex}"
     found.write.mode("overwrite").parquet(path)
     return spark.read.schema(found.schema).parquet(path)
 
 
+def bill_level_shifts_report(spark: SparkSession, source, penalty: float = 0.2) -> DataFrame:
+    """Lasting jumps in the accounts' bills, such as a new price, with the first bill after each and its ``ratio`` to what was due before.
+
+    Outliers are left out first, and the season is taken out of the logarithms of the totals.  A shift is reported where two lines fit an account's
+    bills better than one by more than ``penalty``; each needs twelve bills.  A series has one value per month, so groups stay small.
+    """
+    kept = outlying_bills(ops.clean_bills(read_bills(spark, source))).where(F.col("direction").isNull()).select(
+        "account_recid", "recid", "bill_date", "total")
+    schema = T.StructType([kept.schema[c] for c in ("account_recid", "recid", "bill_date")]).add("ratio", "double")
+    return kept.groupBy("account_recid").applyInPandas(level_shifts.shift_group(penalty), schema)
+
+
 # ------------------------------------------------------- expected SQL
 # DuckDB SQL over the raw tables for the default parameters.
 

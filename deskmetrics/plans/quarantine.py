@@ -7,6 +7,8 @@ non-positive totals.  These jobs make those silent drops visible.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +67,12 @@ def bill_quarantine_frame(bills: DataFrame) -> DataFrame:
 
 
 def default_side_dir(spark: SparkSession) -> str:
-    """Side tables live below the cluster's shared checkpoint folder."""
-    return f"{shared_checkpoint_dir(spark)}/deskmetrics_quarantine"
+    """A new folder below the cluster's shared checkpoint folder, so that no run replaces what another returned."""
+    return f"{shared_checkpoint_dir(spark)}/deskmetrics_quarantine-{uuid.uuid4().hex}"
 
 
-def _side_table(spark: SparkSession, side_dir: str | None, name: str) -> str:
-    return f"{(side_dir or default_side_dir(spark)).rstrip('/')}/{name}.parquet"
+def _side_table(side_dir: str, name: str) -> str:
+    return f"{side_dir.rstrip('/')}/{name}.parquet"
 
 
 def ticket_join_quarantine_report(spark: SparkSession, source, side_dir: str | None = None) -> DataFrame:
@@ -78,22 +80,23 @@ def ticket_join_quarantine_report(spark: SparkSession, source, side_dir: str | N
 
     The quarantined tickets go to ``<side_dir>/ticket_quarantine.parquet``
     and activity rows with a null or unknown ticket id to
-    ``<side_dir>/orphan_activity.parquet`` (replaced on every run; by
-    default below the shared checkpoint folder); the returned frame reads
+    ``<side_dir>/orphan_activity.parquet`` (replaced if they exist; by
+    default in a new folder below the shared checkpoint folder); the returned frame reads
     the written ticket table back.
     """
+    side_dir = side_dir or default_side_dir(spark)
     t = TicketTables.read(spark, source)
     q = ticket_quarantine_frame(t)
-    path = _side_table(spark, side_dir, "ticket_quarantine")
+    path = _side_table(side_dir, "ticket_quarantine")
     q.write.mode("overwrite").parquet(path)
-    orphan_activity_frame(t).write.mode("overwrite").parquet(_side_table(spark, side_dir, "orphan_activity"))
+    orphan_activity_frame(t).write.mode("overwrite").parquet(_side_table(side_dir, "orphan_activity"))
     return spark.read.parquet(path)
 
 
 def bill_quarantine_report(spark: SparkSession, source, side_dir: str | None = None) -> DataFrame:
     """Bills the clean history excludes, with the reason; also written as a side table."""
     q = bill_quarantine_frame(read_bills(spark, source))
-    path = _side_table(spark, side_dir, "bill_quarantine")
+    path = _side_table(side_dir or default_side_dir(spark), "bill_quarantine")
     q.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -207,7 +207,7 @@ def open_ticket_backlog_report(spark: SparkSession, source, as_of=DEFAULT_AS_OF)
 def pivot_milestones_report(spark: SparkSession, source, types=None) -> DataFrame:
     """One row per ticket number, one column per stored activity type with its first time."""
     t = TicketTables.read(spark, source)
-    types = ops.stored_types(t.activity) if types is None else types
+    types = ops.stored_types(t.activity, t.service_desk) if types is None else types
     return ops.pivot_milestones(ops.type_first_times(t.activity, t.service_desk), types)
 
 

@@ -40,7 +40,6 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
                  "service": "string"},
     "bills": {
         "recid": "integral",
-        "account_recid": "integral",
         "bill_date": "date",
         "test_bill": "integral",
         "call_count": "integral",
@@ -141,7 +140,8 @@ class TicketTables:
 
 
 def read_bills(spark: SparkSession, source) -> DataFrame:
-    return read_table(spark, source, "bills")
+    """Bills with their account, which only the series per account need."""
+    return check_schema(read_table(spark, source, "bills"), "bills", {"account_recid": "integral"})
 
 
 def read_bill_details(spark: SparkSession, source) -> DataFrame:

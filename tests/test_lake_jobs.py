@@ -83,3 +83,22 @@ def test_reload_missing_period_fails_before_writing(spark, sf001, scratch):
     with pytest.raises(ingest.MissingPeriodError, match="1990-01"):
         ingest.reload_bill_periods(spark, sf001, [(2020, 5), (1990, 1)], lake)
     assert not os.path.exists(ingest.lake_path(lake, "bill_details"))
+
+
+def test_bills_without_account_are_copied_but_have_no_series(spark, sf0001, scratch):
+    from deskmetrics.sources.tables import read_bills
+
+    source = os.path.join(scratch, "source")
+    read_table(spark, sf0001, "bills").drop("account_recid").write.parquet(f"{source}/bills.parquet")
+    read_table(spark, sf0001, "bill_details").write.parquet(f"{source}/bill_details.parquet")
+    rows = {r.table_name: (r.rows_read, r.rows_written) for r in ingest.ingest_billing_tables(spark, source, f"{scratch}/lake").collect()}
+    assert rows["bills"][0] == rows["bills"][1] > 0
+    with pytest.raises(SchemaError, match="account_recid"):
+        read_bills(spark, source)
+
+
+def test_quarantine_runs_do_not_replace_each_other(spark, sf0001):
+    first = quarantine.bill_quarantine_report(spark, sf0001)
+    n = first.count()
+    quarantine.bill_quarantine_report(spark, sf0001).count()
+    assert first.count() == n

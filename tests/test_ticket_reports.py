@@ -215,3 +215,10 @@ def test_pivot_milestones_wide_form(spark, sf001):
     compare(wide.select("sd_number", "typeCompleted", "typeCreated"), sf001, tr.PIVOT_MILESTONES_CORE_SQL)
     given = tr.pivot_milestones_report(spark, sf001, types=["typeCreated"])
     assert given.columns == ["sd_number", "typeCreated", "typeCompleted"]
+
+
+def test_pivot_has_no_column_for_types_of_unknown_tickets(spark, scratch):
+    activity = ACTIVITY + [(90, 777, "typeLost", ts("05-05 00:00:00")), (91, None, "typeNowhere", ts("05-05 00:00:00")),
+                           (92, 1, "typeNote", ts("05-05 00:00:00"))]
+    folder = write_tables(spark, scratch, _tables(spark, activity=activity))
+    assert tr.pivot_milestones_report(spark, folder).columns == ["sd_number", CR, CO, "typeNote"]
