@@ -43,8 +43,8 @@ def active_requesters(spark: SparkSession, path: str) -> DataFrame:
     Each first month's sketches are merged month by month, in calendar order; months are few, however much activity they have.
     """
     stored = spark.read.schema("people binary, month date").parquet(path)
-    starts = F.explode(F.collect_list("month").over(Window.orderBy("month")))  # each month and all before it
-    ranges = stored.select("month").select(starts.alias("first_month"), F.col("month").alias("last_month")).join(
+    up_to = F.collect_list("month").over(Window.orderBy("month"))  # each month and all before it
+    ranges = stored.select("month").withColumn("starts", up_to).select(F.explode("starts").alias("first_month"), F.col("month").alias("last_month")).join(
         stored.withColumnRenamed("month", "last_month"), "last_month")
     so_far = Window.partitionBy("first_month").orderBy("last_month")
     merged = ranges.withColumn("people", F.hll_union_agg("people").over(so_far))
