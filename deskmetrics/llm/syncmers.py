@@ -4,13 +4,14 @@ A run of ``LENGTH`` characters is a closed syncmer if, of all its runs of
 ``INNER`` characters, the one with the smallest hash stands first or last.  The
 choice depends on the run alone, so an edit changes only the
 anchors that it touches.  A fingerprint keeps the ``KEPT`` anchors of smallest hash with
-their positions; two fingerprints match where hashes agree at a
-like displacement.
+their positions; two fingerprints match where hashes agree in
+the same order, wherever text was put in or taken out between them.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,6 @@ from deskmetrics.llm.arrow_text import mixed, run_hashes
 from deskmetrics.llm.ranges import edges, part_of
 
 LENGTH, INNER, KEPT = 12, 4, 64
-#: Characters by which a matching anchor may be off the usual displacement.
-SLACK = 256
 PART_BYTES = 12 << 20
 ANCHOR = np.dtype([("hash", ">u4"), ("at", ">u4")])
 
@@ -54,17 +53,23 @@ def anchors(text: str) -> np.ndarray:
     return out
 
 
+def in_order(places: np.ndarray) -> int:
+    """The length of the longest ascending selection."""
+    ends: list[int] = []
+    for at in places.tolist():
+        i = bisect_left(ends, at)
+        ends[i:i + 1] = [at]
+    return len(ends)
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """The estimated share of anchors that two texts have in common at a like displacement (both empty: 1)."""
+    """The estimated share of anchors that two texts have in common in the same order (both empty: 1)."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     both = np.unique(np.concatenate([a["hash"], b["hash"]]))[:max(len(a), len(b))]
     shared, i, j = np.intersect1d(a["hash"], b["hash"], assume_unique=True, return_indices=True)
     seen = shared <= both[-1]
-    moved = b["at"][j][seen].astype(np.int64) - a["at"][i][seen].astype(np.int64)
-    if not len(moved):
-        return 0.0
-    n = int((np.abs(moved - np.median(moved)) <= SLACK).sum())
+    n = in_order(b["at"][j][seen][np.argsort(a["at"][i][seen], kind="stable")])
     return 2 * n / (len(both) + n)
 
 
