@@ -1,9 +1,9 @@
 """Packing tokenized documents into training sequences of fixed length.
 
-Documents are placed by the sum-of-squares rule: of all open sequences, and
-a new one, take the place after which the squared counts of open sequences
+Documents are placed by the sum-of-squares rule: of all open sequences with
+room, take the one after which the squared counts of open sequences
 per residual gap add up to the least.  That keeps the gaps varied, so that
-later documents find one that they fill exactly.
+later documents find one that they fill exactly.  A new sequence is opened only where none has room.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
 
 
 def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """A sequence number and an offset for each length, by the sum-of-squares rule, longest first."""
+    """A sequence number and an offset for each length, by the sum-of-squares rule, longest first (equal sums: the smallest gap)."""
     where, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     count = np.zeros(capacity + 1, np.int64)  # open sequences per gap
     gaps: dict[int, list[int]] = defaultdict(list)
@@ -63,17 +63,16 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     for i in np.argsort(-lengths, kind="stable").tolist():
         size = int(lengths[i])
         # What placing it into a gap of size, size + 1, ... adds to the sum of squares.
-        left = count[:capacity - size + 1]
-        added = 2 * (left - count[size:]) + 2
-        added[0] -= 1  # a full sequence is no longer open
-        added[count[size:] == 0] = never
-        added[-1] = 2 * count[capacity - size] + 1 if size < capacity else 0  # a new sequence
+        open_, left = count[size:], count[:capacity - size + 1]
+        added = 2 * (left - open_) + 2
+        added[0] = 1 - 2 * open_[0]  # a full sequence is no longer open
+        added[open_ == 0] = never
         gap = size + int(added.argmin())
-        if gap == capacity:
-            at, sequences = sequences, sequences + 1
-        else:
+        if count[gap]:
             at = gaps[gap].pop()
             count[gap] -= 1
+        else:
+            gap, at, sequences = capacity, sequences, sequences + 1
         where[i], offset[i] = at, capacity - gap
         if gap > size:
             gaps[gap - size].append(at)
@@ -81,32 +80,6 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return where, offset
 
 
-def tightened(lengths: np.ndarray, where: np.ndarray, offset: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The same packing with what lies in unfilled sequences placed anew into the tightest gaps, if that saves any."""
-    used = np.bincount(where, lengths).astype(np.int64)
-    again = np.flatnonzero(used[where] < capacity)
-    free = np.unique(where[again]).tolist()
-    new_where, new_offset, opened = where.copy(), offset.copy(), 0
-    gaps: dict[int, list[int]] = defaultdict(list)
-    some = np.zeros(capacity + 1, bool)
-    for i in again[np.argsort(-lengths[again], kind="stable")].tolist():
-        size = int(lengths[i])
-        step = int(some[size:].argmax())
-        if some[size + step]:
-            gap = size + step
-            at = gaps[gap].pop()
-            some[gap] = bool(gaps[gap])
-        elif opened == len(free):
-            return where, offset
-        else:
-            gap, at, opened = capacity, free[opened], opened + 1
-        new_where[i], new_offset[i] = at, capacity - gap
-        if gap > size:
-            gaps[gap - size].append(at)
-            some[gap - size] = True
-    return new_where, new_offset
-
-
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` (with a ``length`` of 1 to ``capacity``) and their ``sequence_id`` and ``offset``.
 
@@ -119,7 +92,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     def task(table: pa.Table) -> pa.Table:
         lengths = table.column("length").to_numpy()
-        where, offset = tightened(lengths, *place(lengths, capacity), capacity)
+        where, offset = place(lengths, capacity)
         return table.select(names).append_column(
             "sequence_id", pa.array(where + (table.column("_group")[0].as_py() << 32))).append_column(
             "offset", pa.array(offset))
