@@ -1,9 +1,9 @@
 """Token ids on disk, each in the fewest bits that the vocabulary needs.
 
-A store is a folder of Parquet files whose rows are blocks of documents in
-ascending id order.  Block ``(part, block)`` holds its documents' ids packed to
-``width`` bits each, without gaps, and each document's number of ids.  Bit
-positions follow from the counts, so any document can be unpacked on its own.
+A store is a folder of Parquet files whose rows are blocks of documents, all in
+ascending id order.  A block holds its documents' ids packed to
+``width`` bits each, without gaps, each document's number of ids, and the first and last document id.  Bit
+positions follow from the counts, so any document can be found and unpacked on its own.
 Spark's writers commit the files, wherever the folder is, and a task that
 is run again replaces its own.
 """
@@ -11,19 +11,19 @@ is run again replaces its own.
 from __future__ import annotations
 
 import zlib
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.arrow_text import slices
-from deskmetrics.llm.ranges import edges
 from deskmetrics.llm.tokens import Encoder
 
-#: Ids in a block, unless one document has more.
-BLOCK_IDS = 1 << 20
+#: Ids in a block, about, unless one document has more: a token is about 4 bytes of text.
+BLOCK_IDS = 1 << 19
+BLOCKS = ("part int, block int, width int, first_doc long, last_doc long, docs array<long>, counts array<long>, n_ids long, packed binary")
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
@@ -57,62 +57,57 @@ def write_token_store(docs: DataFrame, tokenizer: str, path: str, end_id: int |
                       text_col: str = "text") -> None:
     """Encode every row's whole text, append ``end_id``, and write the store into the new folder ``path``.
 
-    Documents are dealt to parts by ranges of their integer id, as many as the
-    session has shuffle partitions, so that each task sorts and writes a bounded
-    share.  Null texts have no ids but the end id; null document ids come first.
+    Documents are dealt to files by ranges of their integer id, as many as the
+    session has shuffle partitions, and sorted there before they are encoded.  Null texts have no ids but the end id; null document ids come first.
+    Rows with equal ids are ordered by a hash of their text, and equal rows are stored each.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = np.array(edges(docs, id_col, parts), np.int64)
-
-    def encode(batches):
+    def blocks(batches):
         encoder = Encoder.of(tokenizer, ids=True)
         width = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id or 0, 1).bit_length()
-        narrow = np.uint16 if width <= 16 else np.uint32
+        part, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in slices(batch, "text"):
-                n, ids = encoder.encode(part.column("text"))
+            for docs_ in slices(batch, "text", 4 * BLOCK_IDS):
+                n, ids = encoder.encode(docs_.column("text"))
                 if end_id is not None:
                     ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
-                size = np.dtype(narrow).itemsize
-                at = np.concatenate([[0], np.cumsum(n)]) * size
-                packed = pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(at), pa.py_buffer(ids.astype(narrow))])
-                key = part.column("id").fill_null(np.iinfo(np.int64).min).to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.searchsorted(cuts, key, side="right").astype(np.int32)), part.column("id"),
-                     pa.array(np.full(len(n), width, np.int32)), packed.cast(pa.binary())], ["part", "doc", "width", "ids"])
-
-    def blocks(batches):
-        def row(part, block, width, docs_, counts, found):
-            return {"part": part, "block": block, "width": width, "docs": docs_, "counts": counts, "n_ids": sum(counts),
-                    "packed": pack_bits(np.concatenate(found), width)}
-
-        def rows():
-            for batch in batches:
-                yield from zip(*(batch.column(c).to_pylist() for c in ("part", "doc", "width", "ids")))
-
-        for part, members in groupby(rows(), key=lambda r: r[0]):
-            block, held, docs_, counts, found = 0, 0, [], [], []
-            for _, doc, width, data in members:
-                ids = np.frombuffer(data, "<u2" if width <= 16 else "<u4")
-                if docs_ and held + len(ids) > BLOCK_IDS:
-                    yield pa.RecordBatch.from_pylist([row(part, block, width, docs_, counts, found)], schema)
-                    block, held, docs_, counts, found = block + 1, 0, [], [], []
-                held += len(ids)
-                docs_.append(doc)
-                counts.append(len(ids))
-                found.append(ids)
-            yield pa.RecordBatch.from_pylist([row(part, block, width, docs_, counts, found)], schema)
-
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("width", pa.int32()), ("docs", pa.list_(pa.int64())),
-                        ("counts", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("packed", pa.binary())])
-    encoded = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        encode, "part int, doc long, width int, ids binary")
-    (encoded.repartition(parts, "part").sortWithinPartitions("part", "doc")
-     .mapInArrow(blocks, "part int, block int, width int, docs array<long>, counts array<long>, n_ids long, packed binary")
+                names = docs_.column("id").to_pylist()
+                first, last = (-(2**63) if i is None else i for i in (names[0], names[-1]))
+                yield pa.RecordBatch.from_pylist([{
+                    "part": part, "block": block, "width": width, "first_doc": first, "last_doc": last, "docs": names,
+                    "counts": n.tolist(), "n_ids": len(ids), "packed": pack_bits(ids, width)}], schema)
+                block += 1
+
+    longs = pa.list_(pa.int64())
+    schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("width", pa.int32()), ("first_doc", pa.int64()), ("last_doc", pa.int64()),
+                        ("docs", longs), ("counts", longs), ("n_ids", pa.int64()), ("packed", pa.binary())])
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["id", "order"]
+    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("order"))
+     .repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(blocks, BLOCKS)
      .write.option("compression", "zstd").parquet(path))
 
 
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
+    """The token ids of the documents with this id.
+
+    Parquet's statistics of ``first_doc`` and ``last_doc`` lead to the blocks that may hold it, and only its own bits are unpacked.
+    """
+    found = spark.read.parquet(path).where((F.col("first_doc") <= doc_id) & (F.col("last_doc") >= doc_id))
+
+    def task(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                start = np.concatenate([[0], np.cumsum(row["counts"])]).tolist()
+                for i, name in enumerate(row["docs"]):
+                    if name == doc_id:
+                        ids = unpack_bits(row["packed"], row["width"], start[i], row["counts"][i])
+                        yield pa.RecordBatch.from_pydict({"part": [row["part"]], "place": [row["block"] << 32 | i], "ids": [ids.tobytes()]}, schema)
+
+    schema = pa.schema([("part", pa.int32()), ("place", pa.int64()), ("ids", pa.binary())])
+    rows = found.mapInArrow(task, "part int, place long, ids binary").orderBy("part", "place").collect()
+    return [np.frombuffer(r.ids, "<u4") for r in rows]
+
+
 def read_token_store(spark: SparkSession, path: str, with_ids: bool = True, id_col: str = "doc_id") -> DataFrame:
     """The documents of a store: ``id_col``, ``start`` (ids of all documents before it), ``n_tokens``,
     ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers) and, if wanted, ``ids`` (in that form).

@@ -221,6 +221,19 @@ def test_likeness_follows_the_shared_text():
     assert syncmers.likeness(a, syncmers.anchors("new start " + text)) > 0.9
 
 
+def test_likeness_survives_insertions():
+    worst = []
+    for seed in range(30):
+        rng = random.Random(seed)
+        text, more = ("".join(rng.choices("abcdefghij ", k=n)) for n in (6000, 900))
+        once = text[:3000] + more[:300] + text[3000:]
+        thrice = text[:1500] + more[:300] + text[1500:3000] + more[300:600] + text[3000:4500] + more[600:] + text[4500:]
+        worst.append([syncmers.likeness(syncmers.anchors(text), syncmers.anchors(x)) for x in (once, thrice)])
+        turned = syncmers.anchors(text[3000:] + text[:3000])  # the halves change places
+        assert 0.3 < syncmers.likeness(syncmers.anchors(text), turned) < 0.85
+    assert np.mean(worst, axis=0)[0] > 0.94 and np.mean(worst, axis=0)[1] > 0.85 and np.min(worst, axis=0)[0] > 0.85
+
+
 def sentences(rng, n):
     """Made-up labelled sentences: 'vile' marks toxic ones, and toxic ones name one group more often."""
     out = []
@@ -287,6 +300,28 @@ def test_packing(docs, rows, none):
     assert packing.pack_documents(none, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_places_follow_the_sum_of_squares():
+    rng = np.random.default_rng(11)
+    for _ in range(40):
+        capacity = int(rng.integers(5, 40))
+        lengths = rng.integers(1, capacity + 1, rng.integers(0, 60))
+        where, offset = packing.place(lengths, capacity)
+        room: dict[int, int] = {}
+        for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+            def squares(at):
+                after = [r - lengths[i] * (s == at) for s, r in room.items()]
+                return sum(after.count(gap) ** 2 for gap in set(after) if gap)
+
+            fits = [s for s, r in room.items() if r >= lengths[i]]
+            if fits:
+                assert where[i] in fits and squares(where[i]) == min(map(squares, fits))
+            else:
+                assert where[i] not in room
+                room[int(where[i])] = capacity
+            assert offset[i] == capacity - room[int(where[i])]
+            room[int(where[i])] -= int(lengths[i])
+
+
 def test_mixing_repeats_small_sources(spark, none):
     rows = [(i, "w " * 20, "big") for i in range(800)] + [(1000 + i, "w " * 20, "small") for i in range(100)] + [
         (2000 + i, "w " * 20, None) for i in range(300)] + [(3000, None, "silent"), (3001, "", "silent")]
@@ -372,5 +407,25 @@ def test_token_store_round_trip(spark, docs, rows, none, scratch, monkeypatch):
         data = np.array(whole.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
         assert (got[key].start, got[key].n_tokens, got[key].ids_crc32, bytes(got[key].ids)) == (start, len(data) // 4, zlib.crc32(data), data)
         start += len(data) // 4
+    blocks = spark.read.parquet(f"{scratch}/store").orderBy(F.input_file_name(), "block").collect()
+    assert [i for b in blocks for i in b.docs] == sorted(r[0] for r in rows) and len(blocks) > 8
+    assert [(b.first_doc, b.last_doc) for b in blocks] == [(b.docs[0], b.docs[-1]) for b in blocks]
     token_store.write_token_store(none, tokenizer("byte_bpe_50k.json"), f"{scratch}/none", end_id=2)
     assert token_store.read_token_store(spark, f"{scratch}/none").count() == 0
+
+
+def test_one_document_is_read_alone(spark, docs, rows, scratch, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_store, "BLOCK_IDS", 2_000)
+    path, whole = f"{scratch}/store", Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    odd = spark.createDataFrame([(6, "the same id"), (6, "and another text"), (6, "the same id"), (None, "no id")], "doc_id long, text string")
+    token_store.write_token_store(docs.select("doc_id", "text").union(odd), tokenizer("byte_bpe_50k.json"), path)
+    for key, text, *_ in rows[::9]:
+        if key != 6:
+            got = token_store.read_document(spark, path, key)
+            assert [x.tolist() for x in got] == [whole.encode(text or "", add_special_tokens=False).ids]
+    assert [whole.decode(x.tolist()) for x in token_store.read_document(spark, path, 6)].count("the same id") == 2
+    assert token_store.read_document(spark, path, 10**9) == []
+    key = rows[40][0]
+    assert spark.read.parquet(path).where((F.col("first_doc") <= key) & (F.col("last_doc") >= key)).count() == 1
