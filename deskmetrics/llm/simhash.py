@@ -2,18 +2,16 @@
 
 A fingerprint holds 64 bits; documents link when few bits differ.  Which
 fingerprints to compare follows from the pigeonring principle.  Cut the 64
-bits into a ring of ``SEGMENTS`` segments.  If at most ``d`` bits differ in
+bits into a ring of ``d + 1`` segments.  If at most ``d`` bits differ in
 all, some segment starts a chain in which the first ``l`` segments never
-hold more than ``l * d / SEGMENTS`` differences, for every ``l``.  The chain's
-first segments must then contain some that are wholly equal, so fingerprints are
-joined on equal segments, and a pair must show such a chain before its bits
-are counted in full.
+hold more than ``l * d / (d + 1)`` differences, for every ``l``: none in the first, at most one
+in the first two, and so on.  Fingerprints are joined on the head of such a chain; the one bit that
+may differ there is tried out on one side.  Pairs whose chain breaks further on are dropped
+before their bits are counted in full.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,6 +23,8 @@ from deskmetrics.llm.components import connected_components
 from deskmetrics.llm.storage import use_shared_checkpoints
 
 SEED = 42
+#: Documents from which a chain's first three segments make the key rather than two.
+MANY = 20_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -78,39 +78,51 @@ def _signed(x: int) -> int:
     return x - 2**64 if x >= 2**63 else x
 
 
-def has_chain(difference: Column, max_bits: int, segments: int) -> Column:
-    """Whether some segment starts a chain that keeps to its share of ``max_bits`` at every length."""
-    count = [F.bit_count(difference.bitwiseAND(F.lit(m))) for m in ring_masks(segments)]
-    out = F.lit(False)
-    for i in range(segments):
-        total, chain = F.lit(0), F.lit(True)
-        for step in range(segments):
-            total = total + count[(i + step) % segments]
-            chain = chain & (total <= F.lit((step + 1) * max_bits // segments))
-        out = out | chain
-    return out
+def _flips(mask: int) -> list[int]:
+    """Each single bit of a mask."""
+    return [_signed(1 << b) for b in range(64) if mask >> b & 1]
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs of different fingerprints that differ in at most ``max_bits`` bits.
+def chain_pairs(prints: DataFrame, max_bits: int, head: int = 2) -> DataFrame:
+    """Pairs of different fingerprints with a chain's first ``head`` segments (2 or 3) within their budgets, and the ``part`` where it starts.
+
+    A third segment costs about three times as many keys, and makes chance pairs some hundred times rarer.
+    """
+    masks = ring_masks(max_bits + 1)
+    head = min(head, len(masks))
+    one, other = [], []
+    for part in range(len(masks)):
+        second, third = masks[(part + 1) % len(masks)], masks[(part + 2) % len(masks)] if head == 3 else 0
+        key = F.col("fingerprint").bitwiseAND(F.lit(masks[part] | second | third))
+        # Between them, the two sides reach every difference that the head allows: one bit in the second segment, two by the end of the third.
+        for side, flips in ((one, _flips(second | third) if head == 3 else []), (other, _flips(third if head == 3 else second))):
+            side.append(F.struct(F.lit(part).alias("part"), F.transform(F.lit([0, *flips]).cast("array<long>"), lambda f, k=key: k.bitwiseXOR(f)).alias("keys")))
+
+    def spread(parts: list[Column]) -> DataFrame:
+        return prints.select("first", "fingerprint", F.inline(F.array(*parts))).select("first", "fingerprint", "part", F.explode("keys").alias("key"))
+
+    a, b = spread(one).alias("a"), spread(other).alias("b")
+    return a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))).select(
+        F.col("a.first").alias("one"), F.col("b.first").alias("other"), "a.part", F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")).alias("difference"))
+
+
+def unbroken(max_bits: int, from_length: int = 3) -> Column:
+    """Whether a pair's chain keeps to its budgets from ``from_length`` segments up to one less than all."""
+    masks = ring_masks(max_bits + 1)
+    kept = F.lit(True)
+    for length in range(from_length, len(masks)):
+        spans = [_signed(sum(masks[(part + i) % len(masks)] % 2**64 for i in range(length))) for part in range(len(masks))]
+        inside = F.col("difference").bitwiseAND(F.get(F.lit(spans).cast("array<long>"), F.col("part")))
+        kept = kept & (F.bit_count(inside) <= length * max_bits // len(masks))
+    return kept
+
+
+def linked_fingerprints(prints: DataFrame, max_bits: int, head: int = 2) -> DataFrame:
+    """Pairs of different fingerprints that differ in at most ``max_bits`` bits (some pairs more than once).
 
     ``prints`` holds distinct fingerprints with a representative id ``first``.
-    With ``max_bits + 3`` segments at least three are equal in every pair
-    sought, so each fingerprint goes to one key for each three segments.
-    Three segments of a ring of seven are 27 bits: unrelated fingerprints
-    seldom meet, however many there are of them.
     """
-    segments = max_bits + 3
-    masks = ring_masks(segments)
-    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(a | b | c)) for a, b, c in combinations(masks, 3)])
-    spread = prints.select("first", "fingerprint", F.posexplode(keys).alias("part", "key"))
-    a, b = spread.alias("a"), spread.alias("b")
-    difference = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    return a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.key") == F.col("b.key"))
-                  & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-                  & has_chain(difference, max_bits, segments)
-                  & (F.bit_count(difference) <= F.lit(max_bits))).select(
-        F.col("a.first").alias("one"), F.col("b.first").alias("other"))
+    return chain_pairs(prints, max_bits, head).where(unbroken(max_bits)).where(F.bit_count("difference") <= max_bits).select("one", "other")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
@@ -132,7 +144,7 @@ def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col
     use_shared_checkpoints(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
-    roots = connected_components(linked_fingerprints(distinct, max_bits))
+    roots = connected_components(linked_fingerprints(distinct, max_bits, 3 if prints.count() > MANY else 2))
     groups = distinct.join(roots, F.col("first") == F.col("node"), "left").select(
         F.col("fingerprint").alias("of"), F.coalesce("root", "first").alias("component_id"))
     return prints.join(groups, F.col("fingerprint") == F.col("of")).drop("of")
