@@ -3,7 +3,7 @@
 A source with a share ``p`` of all tokens gets a weight in proportion to
 ``p ** exponent``.  At exponent 1 the mixture is the corpus as it is; towards 0 all
 sources weigh the same, and small ones repeat more and more.  The exponent is
-found by bisection.  Then each source's documents are dealt to blocks, and each
+found by bisection, many steps in one pass over the shares.  Then each source's documents are dealt to blocks, and each
 pass over a source takes its blocks in another order until the source's budget is
 spent.  Everything is DataFrame and SQL work.
 """
@@ -21,11 +21,15 @@ from deskmetrics.llm.storage import use_shared_checkpoints
 BLOCK = 1_000_000
 #: Rows of the plan (about 50 bytes each) up to which it is sent to every task rather than shuffled.
 SENT_ROWS = 100_000
-STEPS = 30
+#: Passes over the shares to find the exponent, and bisection steps that each looks ahead.
+PASSES, STEPS = 4, 7
+#: About a token each: up to seven letters of an alphabet, up to three digits, or any other visible character.
+TOKEN = r"[A-Za-z\u00AA-\u06FF]{1,7}|[0-9]{1,3}|[^\x20\x09-\x0D]"
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def token_estimate(text: Column) -> Column:
+    """About how many tokens a text has, without a tokenizer; scripts without spaces count by the character."""
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)).cast("long")
 
 
 def find_exponent(shares: DataFrame, max_repeats: float | None = None, entropy: float | None = None) -> float:
@@ -34,16 +38,20 @@ def find_exponent(shares: DataFrame, max_repeats: float | None = None, entropy:
 
     ``shares`` has one row for each source with its positive ``share`` of all tokens.
     """
-    low, high = 0.0, 1.0
-    for _ in range(STEPS):
-        exponent = (low + high) / 2
-        weight = F.pow("share", F.lit(exponent))
-        total, log_sum, most, least = shares.agg(
-            F.sum(weight), F.sum(weight * F.log("share") * exponent), F.max(weight / F.col("share")),
-            F.min(weight / F.col("share"))).first()
-        too_flat = math.log(total) - log_sum / total > entropy if entropy is not None else most > max_repeats * least
-        low, high = (exponent, high) if too_flat else (low, exponent)
-    return high
+    low, width = 0.0, 1.0
+    for _ in range(PASSES):
+        exponent = F.lit(low) + F.col("step") * F.lit(width / 2**STEPS)
+        weight = F.pow("share", exponent)
+        found = shares.select("share", F.explode(F.sequence(F.lit(0), F.lit(2**STEPS))).alias("step")).groupBy("step").agg(
+            F.sum(weight).alias("total"), F.sum(weight * F.log("share") * exponent).alias("log_sum"),
+            F.max(weight / F.col("share")).alias("most"), F.min(weight / F.col("share")).alias("least")).collect()
+        # A flatter mixture has the higher entropy and repeats more.
+        fit = [r.step for r in found if (math.log(r.total) - r.log_sum / r.total <= entropy if entropy is not None else r.most <= max_repeats * r.least)]
+        step = min(fit, default=2**STEPS)
+        if step == 0:
+            return low
+        low, width = low + width * (step - 1) / 2**STEPS, width / 2**STEPS
+    return low + width
 
 
 def mix(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None, seed: int = 17,
@@ -53,13 +61,13 @@ def mix(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None = None,
     The mixture is the smallest that holds every source in full: the source that is seen least is seen
     once, others up to ``max_repeats`` times (or as ``entropy`` asks, see ``find_exponent``).  ``mix_pass`` counts
     a source's passes from 0.  In ascending order of ``mix_position``, from 0 to 1, every stretch of the mixture
-    holds the sources by their weights.  ``tokens`` counts a row's tokens, by default its words.  Null sources are a source
+    holds the sources by their weights.  ``tokens`` counts a row's tokens, by default about (see ``token_estimate``).  Null sources are a source
     of their own, and sources without tokens are seen once.  Rows with equal ids are taken or left together.
     Columns of the input named ``mix_pass`` or ``mix_position`` are replaced.
     """
     use_shared_checkpoints(docs.sparkSession)
     docs = docs.drop("mix_pass", "mix_position")
-    tokens = word_count(F.col(text_col)) if tokens is None else tokens
+    tokens = token_estimate(F.col(text_col)) if tokens is None else tokens
     # A document's place within its source is the same for every pass, its block's place isn't.
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
     rows = docs.select(F.col(source_col).alias("source"), place.alias("place"), tokens.alias("n")).checkpoint()

@@ -124,15 +124,15 @@ def test_repeated_ids_with_different_texts(spark):
     assert sorted(map(tuple, simhash.drop_near_duplicates(made_up).collect())) == [(1, "one two"), (4, "other words here"), (7, None)]
 
 
-@pytest.mark.parametrize("most", [1, 4])
-def test_no_close_fingerprint_is_missed(spark, most):
+@pytest.mark.parametrize("most,head", [(1, 2), (4, 2), (2, 3), (4, 3)])
+def test_no_close_fingerprint_is_missed(spark, most, head):
     rng = random.Random(most)
     prints = {}
     for i in range(0, 400, 2):
         x = rng.getrandbits(64)
         prints[i], prints[i + 1] = x, x ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, most + 2)))
     df = spark.createDataFrame([(k, v - 2**64 if v >= 2**63 else v) for k, v in prints.items()], "first long, fingerprint long")
-    got = {frozenset(r) for r in simhash.linked_fingerprints(df, most).collect()}
+    got = {frozenset(r) for r in simhash.linked_fingerprints(df, most, head).collect()}
     want = {frozenset((a, b)) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= most}
     assert got == want and want
 
@@ -343,6 +343,49 @@ def test_exponent_meets_the_entropy(spark):
     assert abs(-(weight * np.log(weight)).sum() - 0.9) < 1e-6
 
 
+@pytest.mark.parametrize("limit", [1.0, 1.5, 4.0, 1e9])
+def test_exponent_meets_the_repetition_limit(spark, limit):
+    share = np.random.default_rng(3).dirichlet(np.full(40, 0.5)) + 1e-9
+    found = mixing.find_exponent(spark.createDataFrame([(float(s),) for s in share], "share double"), max_repeats=limit)
+
+    def repeats(exponent):
+        return (share ** (exponent - 1)).max() / (share ** (exponent - 1)).min()
+
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        low, high = (low, (low + high) / 2) if repeats((low + high) / 2) <= limit else ((low + high) / 2, high)
+    assert found == pytest.approx(high, abs=1e-7) and repeats(found) <= limit * (1 + 1e-9)
+
+
+def test_mixture_against_its_definition(spark):
+    """Each source is seen share ** (exponent - 1) times, relative to the least seen; whole passes first, then a part of a last one."""
+    sizes = {"a": 600, "b": 250, "c": 90, "d": 60}
+    rows = [(i, "word " * 10, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix(docs, max_repeats=3.0).groupBy("source", "doc_id").agg(F.count("*").alias("n"), F.max("mix_pass").alias("last")).collect()
+    share = {s: n / 1000 for s, n in sizes.items()}
+    exponent = 1 - np.log(3.0) / np.log(share["a"] / share["d"])
+    for s, n in sizes.items():
+        times = [r.n for r in got if r.source == s]
+        seen = (share[s] / share["a"]) ** (exponent - 1)
+        assert len(times) == n and set(times) <= {int(seen + 1e-6), int(seen + 1e-6) + 1}
+        assert abs(sum(times) - seen * n) <= 1.01
+        assert all(r.last == r.n - 1 for r in got)
+
+
+def test_estimated_token_shares_follow_the_tokenizer(spark):
+    import pyarrow as pa
+
+    rng = random.Random(5)
+    texts = {"en": " ".join(rng.choices("the weather in this valley changes quickly, so people carry an umbrella almost everywhere.".split(), k=900)),
+             "ja": "".join(rng.choices("この谷の天気は変わりやすいので人々はほとんどいつも傘を持ち歩く。", k=3000)),
+             "code": "for (i = 0; i < 10; i++) { sum += x[i]; }\n" * 150}
+    exact, _ = tokens.Encoder(tokenizer("byte_bpe_50k.json"), ids=False).encode(pa.array(texts.values()))
+    about = [r.n for r in spark.createDataFrame(list(enumerate(texts.values())), "i int, text string").select("i", mixing.token_estimate(F.col("text")).alias("n")).orderBy("i").collect()]
+    ratio = np.array(about) / exact
+    assert ratio.max() / ratio.min() < 2.2  # counting words, Japanese would weigh a thousandth
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD", 60)
     monkeypatch.setattr(topk, "QUERIES", 4)
