@@ -405,6 +405,31 @@ def test_nearest_vectors(spark, monkeypatch):
     assert topk.nearest(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_clustered_vectors_skip_shards(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD", 50)
+    monkeypatch.setattr(topk, "QUERIES", 5)
+    rng = np.random.default_rng(8)
+    middles = rng.normal(0, 1, (12, 16))
+    points = middles[rng.integers(0, 12, 1000)] + rng.normal(0, 0.02, (1000, 16))
+    points[300:600] = points[300]  # one vector very often
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)] + [(0, points[0].tolist())], "vec_id long, embedding array<double>")
+    seen = []
+    visits = topk.visits
+
+    def counted(asked, cells):
+        out = visits(asked, cells).checkpoint()
+        seen.append((out.count(), asked.count() * int(sum(c.shards.sum() for c in cells.values()))))
+        return out
+
+    monkeypatch.setattr(topk, "visits", counted)
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.nearest(df, F.col("vec_id") % 50 == 25).collect()}
+    whole = np.floor(points * 256).astype(int)
+    scores, ids = np.vstack([whole, whole[:1]]) @ whole.T, [*range(1000), 0]
+    assert got == {(q, rank): (i, -s) for q in range(25, 1000, 50) for rank, (s, i) in enumerate(
+        sorted((-scores[j, q], i) for j, i in enumerate(ids) if i != q)[:5], 1)}
+    assert seen[0][0] < 0.5 * seen[0][1]
+
+
 def plain_repeats(rows, window):
     seen, out = set(), {}
     for key, text in sorted((r[0], r[1]) for r in rows if r[1] is not None):
