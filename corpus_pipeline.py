@@ -2,6 +2,10 @@
 
 The stages run in order.  Each takes the documents that the one before kept, and
 its result is written to shared storage and read again before the next begins.
+
+``documents`` needs ``doc_id``, ``text`` and ``source``; other columns go along, up to packing.  Null and empty texts are clean, are near duplicates of
+one another, and hold no passages; the one that stays is packed as its end id alone.  Null sources are a source of their own.  Repeated rows
+are judged alike, so where one of them stays all do.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -28,7 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages of 20 words or more out wherever they also occur earlier."""
     left = substrings.drop_repeats(docs, window=20)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
