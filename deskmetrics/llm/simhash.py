@@ -96,7 +96,7 @@ def chain_pairs(prints: DataFrame, max_bits: int, head: int = 2) -> DataFrame:
         key = F.col("fingerprint").bitwiseAND(F.lit(masks[part] | second | third))
         # Between them, the two sides reach every difference that the head allows: one bit in the second segment, two by the end of the third.
         for side, flips in ((one, _flips(second | third) if head == 3 else []), (other, _flips(third if head == 3 else second))):
-            side.append(F.struct(F.lit(part).alias("part"), F.transform(F.lit([0, *flips]).cast("array<long>"), lambda f, k=key: k.bitwiseXOR(f)).alias("keys")))
+            side.append(F.struct(F.lit(part).alias("part"), F.array(*(key.bitwiseXOR(F.lit(f)) for f in (0, *flips))).alias("keys")))
 
     def spread(parts: list[Column]) -> DataFrame:
         return prints.select("first", "fingerprint", F.inline(F.array(*parts))).select("first", "fingerprint", "part", F.explode("keys").alias("key"))

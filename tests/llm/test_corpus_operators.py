@@ -135,6 +135,9 @@ def test_no_close_fingerprint_is_missed(spark, most, head):
     got = {frozenset(r) for r in simhash.linked_fingerprints(df, most, head).collect()}
     want = {frozenset((a, b)) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= most}
     assert got == want and want
+    tried = simhash.chain_pairs(df, most, head)
+    assert tried.count() < 40 * len(want)  # few others are looked at
+    assert tried.where(simhash.unbroken(most)).count() <= tried.count()
 
 
 def test_components_of_chains_and_stars(spark):
