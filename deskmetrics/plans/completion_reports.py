@@ -121,10 +121,10 @@ FROM curve GROUP BY source"""
 
 COMPLETION_CUBE_SQL = f"""
 WITH orders AS ({SERVICE_ORDERS_SQL}),
-input AS (SELECT source, department, completion_minutes AS m, CASE WHEN completion_minutes IS NOT NULL THEN
+input AS (SELECT source, department, date_diff('microsecond', created_at, completed_at) AS us, CASE WHEN completion_minutes IS NOT NULL THEN
             CAST(date_trunc('week', completed_at) AS DATE) + 6 END AS week_end FROM orders),
 cube AS (SELECT source, department, week_end, grouping(source) AS s, grouping(department) AS d, grouping(week_end) AS w,
-                count(*) AS tickets, avg(m) AS mean_minutes
+                count(*) AS tickets, CAST(sum(us) AS DOUBLE) / nullif(count(us), 0) / 60000000.0 AS mean_minutes
          FROM input GROUP BY GROUPING SETS ((), (source), (department), (week_end), (source, department), (source, week_end),
                                             (department, week_end), (source, department, week_end)))
 SELECT coalesce(nullif(concat_ws(',', CASE s WHEN 0 THEN 'source' END, CASE d WHEN 0 THEN 'department' END, CASE w WHEN 0 THEN 'week' END), ''),
