@@ -293,14 +293,15 @@ def resolution_time_by_team_report(spark: SparkSession, source) -> DataFrame:
 
     A ticket number is held by the team of its latest assigned event (null before the first).
     A standing ticket can have a large share of all events, so events are ordered within
-    days, and each day continues to the first event of the ticket's next one.
+    days, and each day continues to the first event of the ticket's next one.  Completed tickets are
+    found first, and the events of these alone are stored once for all that follows.
     """
     t = TicketTables.read(spark, source)
     teams = read_table(spark, source, "activity_assignees").where("team is not null").select("recid", "team").distinct()
-    done = milestones_frame(t).where("completed_at > created_at").select("sd_number", "created_at", "completed_at")
-    events = (t.activity.where("modified_date is not null").select("recid", "service_desk_recid", F.col("modified_date").alias("at"))
-              .distinct().join(teams, "recid")
-              .join(ops.ticket_numbers(t.service_desk).withColumnRenamed("ticket_recid", "service_desk_recid"), "service_desk_recid")
+    done = checkpointed(milestones_frame(t).where("completed_at > created_at").select("sd_number", "created_at", "completed_at"))
+    completed = ops.ticket_cohort(ops.ticket_numbers(t.service_desk), done).withColumnRenamed("ticket_recid", "service_desk_recid")
+    events = checkpointed(t.activity.where("modified_date is not null").select("recid", "service_desk_recid", F.col("modified_date").alias("at"))
+              .join(completed, "service_desk_recid").distinct().join(teams, "recid")
               .select("sd_number", "recid", "team", "at", F.to_date("at").alias("day")))
     days = (events.groupBy("sd_number", "day").agg(F.min("at").alias("first"))
             .withColumn("next_day", F.lead("first").over(Window.partitionBy("sd_number").orderBy("day")))
