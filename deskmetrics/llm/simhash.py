@@ -101,7 +101,8 @@ def chain_pairs(prints: DataFrame, max_bits: int, head: int = 2) -> DataFrame:
     def spread(parts: list[Column]) -> DataFrame:
         return prints.select("first", "fingerprint", F.inline(F.array(*parts))).select("first", "fingerprint", "part", F.explode("keys").alias("key"))
 
-    a, b = spread(one).alias("a"), spread(other).alias("b")
+    # Spark takes the keys for as small as the fingerprints that they come from, and would send them all to every machine.
+    a, b = spread(one).alias("a"), spread(other).hint("merge").alias("b")
     return a.join(b, (F.col("a.part") == F.col("b.part")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))).select(
         F.col("a.first").alias("one"), F.col("b.first").alias("other"), "a.part", F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")).alias("difference"))
 

@@ -140,6 +140,13 @@ def test_no_close_fingerprint_is_missed(spark, most, head):
     assert tried.where(simhash.unbroken(most)).count() <= tried.count()
 
 
+@pytest.mark.parametrize("head", [2, 3])
+def test_keys_of_fingerprints_are_never_sent_to_every_machine(spark, head):
+    prints = spark.range(9).select(F.col("id").alias("first"), (F.col("id") * 3).alias("fingerprint"))
+    plan = simhash.chain_pairs(prints, 4, head)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (201, 200), (200, 201), (None, 5)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
