@@ -1,104 +1,76 @@
 """Reports of tickets that stay open longer than allowed, from the activity log read as a stream.
 
-The log's own times are the clock: it stands at the latest time read so far.  Each ticket number keeps its first creation and
-completion (by lowest activity id) as stream state, with a timer at the moment it is due.  When the clock passes that moment the
-ticket is reported, even if nothing more happens to it.  Late rows still count, and correct or withdraw a report.
+The log's own times are the clock: it stands at the latest time read so far.  Each micro-batch adds the first creations and
+completions that it holds (by lowest activity id) to the stored ones.  Then it judges the ticket numbers that it touches and those whose
+time ran out as the clock moved on, so a ticket is reported even if nothing more happens to it.  Late rows still count, and correct or withdraw a report.
 
-Every change of a report is one more row of the sink, numbered per ticket; readers take the last.  A micro-batch writes its own partition,
-so one that is replayed after a stop replaces what it had written.
+Every change of a report is one more row of the sink, numbered per ticket; readers take the last.  A micro-batch writes its own partitions
+and reads only those of earlier ones, so one that is replayed after a stop replaces what it had written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
-from deskmetrics.functions.expressions import COMPLETED, CREATED, ntz_literal
-from deskmetrics.operators.tickets import ticket_numbers
+from deskmetrics.functions.expressions import ntz_literal
+from deskmetrics.streaming.milestones import batch_milestones, combine_milestones
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need not have this package
-
-#: Spark drops rows that lag behind the clock by more than this: none, in practice.
-PATIENCE_DAYS = 36_500
 MICROS = 1_000_000
-STATE = "created_recid long, created long, completed_recid long, completed long, changes int, reported boolean, reported_created long, reported_completed long"
+TICKETS = "sd_number string, created_recid long, created_at timestamp_ntz, completed_recid long, completed_at timestamp_ntz"
+#: The clock, and the times in reports, are microseconds since 1970.
+CLOCK = "clock long"
 CHANGES = "sd_number string, created long, completed long, overdue boolean, change int"
 
 
-class OverdueTickets(StatefulProcessor):
-    """Reports a ticket number once its time is up.  Times are microseconds since 1970."""
-
-    def __init__(self, days: float):
-        self.allowed = int(days * 86_400 * MICROS)
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.kept = handle.getValueState("ticket", STATE)
-
-    def handleInputRows(self, key, rows, timerValues):
-        kept = self.kept.get() or (None, None, None, None, 0, False, None, None)
-        created, completed = tuple(kept[0:2]), tuple(kept[2:4])
-        for part in rows:
-            for recid, at, is_creation in zip(part["recid"].tolist(), part["at"].tolist(), part["is_creation"].tolist()):
-                if is_creation and (created[0] is None or recid < created[0]):
-                    created = (recid, at)
-                elif not is_creation and (completed[0] is None or recid < completed[0]):
-                    completed = (recid, at)
-        yield from self.judged(key, (*created, *completed, *kept[4:]), timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        yield from self.judged(key, self.kept.get(), timerValues)
-
-    def judged(self, key, kept, timerValues):
-        """Store the ticket's state; one row if its report changes."""
-        _, created, _, completed, changes, *reported = kept
-        overdue = False
-        if created is not None:
-            due, clock = created + self.allowed, timerValues.getCurrentWatermarkInMs()
-            in_time = completed is not None and completed <= due
-            overdue = due // 1000 <= clock and not in_time
-            if due // 1000 > clock and not in_time:
-                self.handle.registerTimer(due // 1000)
-        report = [overdue, created if overdue else None, completed if overdue else None]
-        if report != list(reported):
-            changes += 1
-            yield pd.DataFrame({"sd_number": [key[0]], "created": pd.array([report[1]], "Int64"), "completed": pd.array([report[2]], "Int64"),
-                                "overdue": [overdue], "change": [changes]})
-        self.kept.update((*kept[:4], changes, *report))
-
-
-def overdue_changes(activity: DataFrame, service_desk: DataFrame, days: float = 30) -> DataFrame:
-    """The stream of new, corrected and withdrawn reports; see ``CHANGES`` for the columns."""
-    micros = F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), "modified_date")
-    # Ahead by Spark's patience, the watermark stands exactly at the latest time read.
-    rows = activity.where("modified_date is not null").select(
-        "recid", "service_desk_recid", "activity_type", micros.alias("at"),
-        F.timestamp_micros(micros + PATIENCE_DAYS * 86_400 * MICROS).alias("seen")).withWatermark("seen", f"{PATIENCE_DAYS} days")
-    # Rows of all types and tickets move the clock.  What is asked of them names ``seen``, so that none is left out before the clock reads it.
-    def read(column):
-        return F.when(F.col("seen").isNotNull(), column)
-
-    numbers = ticket_numbers(service_desk)
-    return rows.where(read(F.col("activity_type").isin(CREATED, COMPLETED))).join(
-        numbers, read(F.col("service_desk_recid")) == F.col("ticket_recid")).select(
-        "sd_number", "recid", "at", (F.col("activity_type") == CREATED).alias("is_creation"), "seen").groupBy(
-        "sd_number").transformWithStateInPandas(OverdueTickets(days), CHANGES, "Append", "EventTime")
+def _micros(time) -> Column:
+    return F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), time)
+
+
+def overdue_changes(tickets: DataFrame, changes: DataFrame, clock: int | None, days: float = 30) -> DataFrame:
+    """New, corrected and withdrawn reports of ``tickets`` (their milestones) at ``clock``, given all earlier ``changes``."""
+    due = F.col("created") + int(days * 86_400 * MICROS)
+    late = F.coalesce((due <= F.lit(clock).cast("long")) & (F.col("completed").isNull() | (F.col("completed") > due)), F.lit(False))
+    now = tickets.select("sd_number", _micros("created_at").alias("created"), _micros("completed_at").alias("completed")).select(
+        "sd_number", F.struct(F.when(late, F.col("created")).alias("created"), F.when(late, F.col("completed")).alias("completed"),
+                              late.alias("overdue")).alias("now"))
+    last = changes.groupBy("sd_number").agg(F.max_by(F.struct("created", "completed", "overdue"), "change").alias("last"), F.max("change").alias("change"))
+    silent = F.struct(F.lit(None).cast("long").alias("created"), F.lit(None).cast("long").alias("completed"), F.lit(False).alias("overdue"))
+    return now.join(last, "sd_number", "left").where(~F.col("now").eqNullSafe(F.coalesce("last", silent))).select(
+        "sd_number", "now.*", (F.coalesce("change", F.lit(0)) + 1).cast("int").alias("change"))
 
 
 def start_overdue_stream(spark: SparkSession, activity: DataFrame, service_desk: DataFrame, sink_dir: str, checkpoint_dir: str,
                          days: float = 30, available_now: bool = True):
-    """Start the stream; returns the ``StreamingQuery``.  A sink belongs to one checkpoint and is continued with it."""
-    def write(changes: DataFrame, batch_id: int) -> None:
-        changes.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch").mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").parquet(sink_dir)
-
-    writer = overdue_changes(activity, service_desk, days).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    """Start the stream; returns the ``StreamingQuery``.  A sink belongs to one checkpoint and is continued with it.
+
+    First events and clocks lie beside the reports, in folders that readers of the sink pass over.
+    """
+    tickets_dir, clock_dir = f"{sink_dir}/_tickets", f"{sink_dir}/_clock"
+
+    def write(rows: DataFrame, path: str, batch_id: int) -> None:
+        rows.withColumn("batch", F.lit(batch_id).cast("long")).write.partitionBy("batch").mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").parquet(path)
+
+    def stored(path: str, schema: str, before: int) -> DataFrame:
+        """What the batches ``before`` one wrote."""
+        if before == 0:
+            return spark.createDataFrame([], f"{schema}, batch long")
+        return spark.read.schema(f"{schema}, batch long").parquet(path).where(F.col("batch") < before)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        write(batch.agg(_micros(F.max("modified_date")).alias("clock")), clock_dir, batch_id)
+        write(batch_milestones(batch, service_desk).drop("completion_minutes"), tickets_dir, batch_id)
+        before, clock = stored(clock_dir, CLOCK, batch_id + 1).agg(F.max(F.when(F.col("batch") < batch_id, F.col("clock"))), F.max("clock")).first()
+        tickets = stored(tickets_dir, TICKETS, batch_id + 1)
+        due = _micros("created_at") + int(days * 86_400 * MICROS)
+        concerned = tickets.where((F.col("batch") == batch_id) | ((due > F.lit(before).cast("long")) & (due <= F.lit(clock).cast("long")))).select("sd_number")
+        milestones = combine_milestones(tickets.join(concerned, "sd_number", "left_semi"))
+        write(overdue_changes(milestones, stored(sink_dir, CHANGES, batch_id), clock, days), sink_dir, batch_id)
+
+    writer = activity.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

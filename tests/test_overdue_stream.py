@@ -45,3 +45,18 @@ def test_tickets_are_reported_when_their_time_is_up(spark, scratch):
     assert set(reports()) == {"T3"}
     deliver([(40, None, None, ts("05-01 00:00:00"))])
     assert reports()["T4"] == (ts("03-18 00:00:00"), ts("03-28 00:00:00"), None)
+
+
+def test_any_state_store_will_do(spark, scratch):
+    """Spark's default state store keeps no timers; the stream must not depend on the session's choice."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    chosen = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        inbox, sink, checkpoint = (os.path.join(scratch, x) for x in ("in", "sink", "checkpoint"))
+        spark.createDataFrame([(1, 1, CR, ts("03-01 08:00:00")), (2, 2, CR, ts("03-11 08:00:00"))], ACT).write.parquet(inbox)
+        desk = spark.createDataFrame([(1, "T1", 1, 1), (2, "T2", 1, 1)], SD)
+        overdue.start_overdue_stream(spark, milestones.read_activity_stream(spark, inbox), desk, sink, checkpoint, days=10).awaitTermination()
+        assert [r.sd_number for r in overdue.read_overdue_tickets(spark, sink, days=10).collect()] == ["T1"]
+    finally:
+        spark.conf.set(setting, chosen)
