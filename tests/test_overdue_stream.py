@@ -60,3 +60,14 @@ def test_any_state_store_will_do(spark, scratch):
         assert [r.sd_number for r in overdue.read_overdue_tickets(spark, sink, days=10).collect()] == ["T1"]
     finally:
         spark.conf.set(setting, chosen)
+
+
+def test_a_first_delivery_without_times_moves_no_clock(spark, scratch):
+    inbox, sink, checkpoint = (os.path.join(scratch, x) for x in ("in", "sink", "checkpoint"))
+    desk = spark.createDataFrame([(1, "T1", 1, 1), (2, "T2", 1, 1)], SD)
+    found = []
+    for rows in ([(1, 1, CR, None)], [(2, 1, CR, ts("03-01 08:00:00")), (3, 2, CO, ts("03-02 08:00:00"))], [(4, None, None, ts("04-01 00:00:00"))]):
+        spark.createDataFrame(rows, ACT).write.mode("append").parquet(inbox)
+        overdue.start_overdue_stream(spark, milestones.read_activity_stream(spark, inbox), desk, sink, checkpoint, days=10).awaitTermination()
+        found.append([(r.sd_number, r.due_at) for r in overdue.read_overdue_tickets(spark, sink, days=10).collect()])
+    assert found == [[], [], [("T1", ts("03-11 08:00:00"))]]
