@@ -98,6 +98,29 @@ def test_fit_is_near_the_maximum():
     assert r["loglik"] >= best - 1.0
 
 
+def test_series_fitted_together_need_few_likelihood_calls(monkeypatch):
+    """Thirty made-up series of several lengths cost hardly more calls than the slowest of them, and fit as they would alone."""
+    rng, calls = np.random.default_rng(4), []
+    series = [_simulate(rng, n, 0.4, 0.2, 0.1, -0.4, 0.0) for n in (36, 50, 77) for _ in range(10)] + [np.full(60, 5.0), np.arange(20.0)]
+    losses = sarima.losses
+    monkeypatch.setattr(sarima, "losses", lambda *args: calls.append(1) or losses(*args))
+    together = sarima.fit_many(series)
+    shared = len(calls)
+    assert together == [sarima.fit(y) for y in series]
+    assert [r["status"] for r in together[-2:]] == ["failed", "too_short"]
+    assert shared < (len(calls) - shared) / 4
+
+
+def test_losses_are_the_exact_likelihood():
+    rng = np.random.default_rng(6)
+    models = np.array([sarima.to_coefficients(u) for u in rng.normal(0, 1, (20, 4))])
+    length = rng.integers(23, 40, 20)
+    w = rng.normal(0.3, 1, (40, 20))
+    got = sarima.losses(w, length, np.zeros(20), *models.T, np.empty((2, 20 * 16 * 40)))
+    want = [-sarima.profile_loglik(w[:n, i], m[0], sarima.ma_polynomial(*m[1:]))[0] for i, (n, m) in enumerate(zip(length, models))]
+    assert got == pytest.approx(want, abs=1e-6)
+
+
 def test_short_and_degenerate_series_get_a_status():
     assert sarima.fit(np.arange(20.0))["status"] == "too_short"
     t = np.arange(72)
