@@ -27,8 +27,11 @@ from deskmetrics.functions.expressions import (
     micros_between,
     minutes_between,
 )
+from deskmetrics.session import checkpointed, tasks_for
 
 ATTRIBUTES = ("source", "last_name", "department")
+#: A ticket with more activity rows than this is too much for the task that also has others.
+BUSY = 100_000
 
 
 def _timed() -> F.Column:
@@ -103,6 +106,14 @@ def broadcast_row_limit(spark, bytes_per_row: int = 64) -> int:
     return max(int(number) << 10 * "bkmgtp".index(unit), 0) // bytes_per_row
 
 
+def activity_of(activity: DataFrame, ids: DataFrame, row_limit: int | None = None) -> DataFrame:
+    """The activity of the given tickets, if ``ids`` (column ``ticket_recid``, stored) fits the broadcast budget; else all activity."""
+    limit = broadcast_row_limit(activity.sparkSession) if row_limit is None else row_limit
+    if ids.count() > limit:
+        return activity
+    return activity.join(F.broadcast(ids.withColumnRenamed("ticket_recid", "service_desk_recid")), "service_desk_recid", "left_semi")
+
+
 def rollup_for_tickets(activity: DataFrame, ids: DataFrame, row_limit: int | None = None) -> DataFrame:
     """Per-ticket rollup of the activity of the given tickets only.
 
@@ -113,12 +124,9 @@ def rollup_for_tickets(activity: DataFrame, ids: DataFrame, row_limit: int | Non
     with map-side partial aggregation (which absorbs hot tickets) and the
     result is joined to the ticket set at ticket grain.
     """
-    limit = broadcast_row_limit(activity.sparkSession) if row_limit is None else row_limit
-    if ids.count() <= limit:
-        scoped = activity.join(F.broadcast(ids.withColumnRenamed("ticket_recid", "service_desk_recid")),
-                               "service_desk_recid", "left_semi")
-        return ticket_activity_rollup(scoped)
-    return ticket_activity_rollup(activity).join(ids, "ticket_recid", "left_semi")
+    scoped = activity_of(activity, ids, row_limit)
+    rollup = ticket_activity_rollup(scoped)
+    return rollup if scoped is not activity else rollup.join(ids, "ticket_recid", "left_semi")
 
 
 def ticket_attributes(service_desk: DataFrame, lists: DataFrame, contacts: DataFrame,
@@ -234,20 +242,29 @@ def first_attributes_by_number(rollup: DataFrame, attributes: DataFrame) -> Data
     return t.groupBy("sd_number").agg(*[_first_by_recid(a, "first_recid").alias(a) for a in ATTRIBUTES])
 
 
-def activity_detail(activity: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Every activity row joined to its ticket's number and attributes.
+def with_tickets(activity: DataFrame, tickets: DataFrame, busy: int = BUSY) -> DataFrame:
+    """``activity`` with each ``recid`` once, joined to ``tickets`` by ``ticket_recid``.
 
-    The join runs first, so a small ticket set (a cohort) filters the scan
-    before anything is shuffled; with a large set adaptive execution splits
-    the hot ticket's join partition.  Copies of a row then give identical
-    output rows and are removed by a distinct keyed on the activity id,
-    which spreads evenly whatever the ticket.
+    All rows of a ticket meet in one task, which removes copies and joins the ticket.  A standing ticket can have a large share of the
+    log, so tickets of more than ``busy`` rows, which are few, are sent to all tasks instead, and their rows are dealt out by ``recid``.
     """
+    tasks = tasks_for(activity)
+    rows = activity.where(F.col("service_desk_recid").isNotNull()).withColumnRenamed("service_desk_recid", "ticket_recid")
+    # Tickets are counted only where many rows share a hash, so few of them are held in memory.
+    share = F.pmod(F.xxhash64("ticket_recid"), F.lit(100 * tasks))
+    full = rows.groupBy(share.alias("share")).count().where(F.col("count") > busy).select("share")
+    large = checkpointed(rows.join(F.broadcast(full), share == F.col("share"), "left_semi").groupBy("ticket_recid").count()
+                         .where(F.col("count") > busy).select("ticket_recid"))
+    usual = rows.join(F.broadcast(large), "ticket_recid", "left_anti").repartition(tasks, "ticket_recid").distinct()
+    standing = rows.join(F.broadcast(large), "ticket_recid", "left_semi").repartition(tasks, "recid").distinct()
+    return usual.join(tickets, "ticket_recid").unionByName(
+        standing.join(F.broadcast(tickets.join(F.broadcast(large), "ticket_recid", "left_semi")), "ticket_recid"))
+
+
+def activity_detail(activity: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Every activity row, once, joined to its ticket's number and attributes."""
     a = activity.select("recid", "service_desk_recid", "activity_type", "modified_date")
-    joined = (a.join(attributes, a.service_desk_recid == attributes.ticket_recid)
-              .select(F.col("recid").alias("activity_recid"), "sd_number", "activity_type",
-                      "modified_date", *ATTRIBUTES))
-    return joined.distinct()
+    return with_tickets(a, attributes).select(F.col("recid").alias("activity_recid"), "sd_number", "activity_type", "modified_date", *ATTRIBUTES)
 
 
 def type_first_times(activity: DataFrame, service_desk: DataFrame) -> DataFrame:
