@@ -157,15 +157,14 @@ def recent_ticket_activity_report(spark: SparkSession, source, as_of=DEFAULT_AS_
                                   days: float = 30) -> DataFrame:
     """All joined activity of the ticket numbers in the recent-creation cohort.
 
-    The cohort is resolved to ticket ids first, so the activity scan is
-    joined against a ticket-grain set (broadcast by the planner when its
-    size is known to be small) before any activity row is shuffled.
+    The cohort is resolved to ticket ids first and stored; while it is small
+    enough to be broadcast, only its own activity is shuffled.
     """
     t = TicketTables.read(spark, source)
-    cohort = ops.cohort_tickets(t.activity, t.service_desk, lookback_cutoff(as_of, days))
+    cohort = checkpointed(ops.cohort_tickets(t.activity, t.service_desk, lookback_cutoff(as_of, days)).select("ticket_recid"))
     sd = t.service_desk.join(cohort.select(F.col("ticket_recid").alias("recid")), "recid", "left_semi")
     attrs = ops.ticket_attributes(sd, t.lists, t.contacts, t.dept)
-    return ops.activity_detail(t.activity, attrs)
+    return ops.activity_detail(ops.activity_of(t.activity, cohort), attrs)
 
 
 def ticket_milestones_report(spark: SparkSession, source) -> DataFrame:
