@@ -33,7 +33,7 @@ from deskmetrics.functions.expressions import (
     week_ending,
 )
 from deskmetrics.operators import tickets as ops
-from deskmetrics.session import checkpointed
+from deskmetrics.session import checkpointed, tasks_for
 from deskmetrics.sources.tables import TicketTables, read_table
 
 # ---------------------------------------------------------------- frames
@@ -296,23 +296,24 @@ def resolution_time_by_team_report(spark: SparkSession, source) -> DataFrame:
     found first, and the events of these alone are stored once for all that follows.
     """
     t = TicketTables.read(spark, source)
-    teams = read_table(spark, source, "activity_assignees").where("team is not null").select("recid", "team").distinct()
+    tasks = tasks_for(t.activity)
+    teams = read_table(spark, source, "activity_assignees").where("team is not null").select("recid", "team").repartition(tasks, "recid").distinct()
     done = checkpointed(milestones_frame(t).where("completed_at > created_at").select("sd_number", "created_at", "completed_at"))
-    completed = ops.ticket_cohort(ops.ticket_numbers(t.service_desk), done).withColumnRenamed("ticket_recid", "service_desk_recid")
-    events = checkpointed(t.activity.where("modified_date is not null").select("recid", "service_desk_recid", F.col("modified_date").alias("at"))
-              .join(completed, "service_desk_recid").distinct().join(teams, "recid")
-              .select("sd_number", "recid", "team", "at", F.to_date("at").alias("day")))
+    timed = t.activity.where("modified_date is not null").select("recid", "service_desk_recid", F.col("modified_date").alias("at"))
+    events = checkpointed(ops.with_tickets(timed, ops.ticket_numbers(t.service_desk).join(done, "sd_number")).join(teams, "recid")
+                          .select("sd_number", "created_at", "completed_at", "recid", "team", "at", F.to_date("at").alias("day"))
+                          .repartition(tasks, "sd_number", "day"))
     days = (events.groupBy("sd_number", "day").agg(F.min("at").alias("first"))
             .withColumn("next_day", F.lead("first").over(Window.partitionBy("sd_number").orderBy("day")))
             .select("sd_number", "day", "next_day"))
     following = F.lead("at").over(Window.partitionBy("sd_number", "day").orderBy("at", "recid"))
     held = (events.withColumn("until", following).join(days, ["sd_number", "day"])
-            .select("sd_number", "team", "at", F.coalesce("until", "next_day").alias("until")))
+            .select("sd_number", "created_at", "completed_at", "team", "at", F.coalesce("until", "next_day").alias("until")))
     first = events.groupBy("sd_number").agg(F.min("at").alias("until"))
     unassigned = done.join(first, "sd_number", "left").select(
-        "sd_number", F.lit(None).cast("string").alias("team"), F.col("created_at").alias("at"),
+        "sd_number", "created_at", "completed_at", F.lit(None).cast("string").alias("team"), F.col("created_at").alias("at"),
         F.coalesce("until", "completed_at").alias("until"))
-    spans = held.unionByName(unassigned).join(done, "sd_number").select("sd_number", "team", micros_between(
+    spans = held.unionByName(unassigned).select("sd_number", "team", micros_between(
         F.greatest("at", "created_at"), F.least("until", "completed_at")).cast("decimal(20,0)").alias("held"))
     per_ticket = spans.where("held > 0").groupBy("team", "sd_number").agg(F.sum("held").alias("held"))
     minutes = F.sum("held").cast("double") / F.lit(MICROS_PER_MINUTE)
