@@ -21,9 +21,8 @@ def common_ticket_paths_report(spark: SparkSession, source, min_percent: int = 5
     only distinct words are searched.
     """
     activity = read_table(spark, source, "service_desk_activity").where("activity_type is not null and modified_date is not null").select(
-        "recid", "service_desk_recid", "activity_type", "modified_date").distinct()
-    numbers = ops.ticket_numbers(read_table(spark, source, "service_desk")).withColumnRenamed("ticket_recid", "service_desk_recid")
-    events = activity.join(numbers, "service_desk_recid")
+        "recid", "service_desk_recid", "activity_type", "modified_date")
+    events = ops.with_tickets(activity, ops.ticket_numbers(read_table(spark, source, "service_desk")))
     per_type = checkpointed(events.groupBy("sd_number", "activity_type").agg(F.count("*").alias("n")))
     total = per_type.select("sd_number").distinct().count()
     least = max(1, -(-total * min_percent // 100))
