@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.billing import PERIOD, period_filter
-from deskmetrics.session import shared_checkpoint_dir
+from deskmetrics.session import shared_checkpoint_dir, tasks_for
 from deskmetrics.sources.tables import BILLING_TABLES, TICKET_TABLES, read_table
 
 LAKE_FOLDER = "deskmetrics_lake"
@@ -52,9 +52,9 @@ def dedupe_bill_lines(lines: DataFrame) -> DataFrame:
 
     Copies of a line are identical, so ``distinct`` removes exactly them;
     the range partitioning on ``(period, recid)`` already clusters copies,
-    so the de-duplication adds no second shuffle.
+    so the de-duplication adds no second shuffle.  There are more ranges the more lines there are.
     """
-    return lines.repartitionByRange(*PERIOD, "recid").distinct()
+    return lines.repartitionByRange(tasks_for(lines), *PERIOD, "recid").distinct()
 
 
 def ingest_ticket_tables(spark: SparkSession, source, lake_dir: str | None = None) -> DataFrame:

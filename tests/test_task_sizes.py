@@ -36,3 +36,20 @@ def test_a_standing_ticket_is_shared_out(spark, small_tasks):
     rows = {(r.recid, r.sd_number) for r in found.collect()}
     assert found.count() == len(rows) == 3999  # ticket 0 has no number
     assert rows == {(i, "T1" if i % 2 else f"T{i}") for i in range(1, 4000)}
+
+
+def test_activity_is_copied_in_even_parts(spark, scratch, small_tasks):
+    tables = {"service_desk": "sd_number string, sd_source_lists_recid long, requestor_contacts_recid long", "lists": "value string",
+              "contacts": "last_name string, dept_hierarchy_recid long", "dept_hierarchy": "name string"}
+    for name, columns in tables.items():
+        spark.createDataFrame([], f"recid long, {columns}").write.parquet(f"{scratch}/in/{name}.parquet")
+    _log(spark).write.parquet(f"{scratch}/in/service_desk_activity.parquet")
+    ingest.ingest_ticket_tables(spark, f"{scratch}/in", f"{scratch}/lake")
+    copied = spark.read.parquet(f"{scratch}/lake/service_desk_activity.parquet")
+    assert copied.count() == 4000 and _largest(copied, F.input_file_name()) < 500
+
+
+def test_bill_lines_are_compared_in_even_parts(spark, small_tasks):
+    lines = spark.range(8000).select((F.col("id") % 4000).alias("recid"), (2019 + F.col("id") % 2).alias("bill_year"), (F.col("id") % 4).alias("bill_month"))
+    found = ingest.dedupe_bill_lines(lines)
+    assert found.count() == 4000 and _largest(found, F.spark_partition_id()) < 700
