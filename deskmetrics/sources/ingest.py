@@ -68,7 +68,7 @@ def ingest_ticket_tables(spark: SparkSession, source, lake_dir: str | None = Non
     results = []
     for name, df in tables.items():
         # Re-delivered activity rows are identical copies of a row.
-        out = df.distinct() if name == "service_desk_activity" else df
+        out = df.repartition(tasks_for(df), "recid").distinct() if name == "service_desk_activity" else df
         out.write.mode("overwrite").parquet(lake_path(lake_dir, name))
         results.append(_counts(name, df, spark.read.schema(df.schema).parquet(lake_path(lake_dir, name))))
     return reduce(DataFrame.unionByName, results)
