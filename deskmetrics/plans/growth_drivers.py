@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.operators import billing as ops
+from deskmetrics.session import tasks_for
 from deskmetrics.sources.tables import check_schema, read_bill_details, read_bills
 
 
@@ -14,14 +15,16 @@ def billing_growth_drivers_report(spark: SparkSession, source) -> DataFrame:
 
     ``driver`` says whether an account came or went (``account_gained``, ``account_lost``), took up or gave up the category
     (``category_added``, ``category_dropped``) or only pays something else for it (``changed``).  Lines whose bill is unknown are ``no_account``.
-    A month's rows add up to its totals in the growth report.  Lines are summed per account, month and category before years are compared.
+    A month's rows add up to its totals in the growth report.  Lines are summed per account, month and category before years are compared;
+    all of an account's lines for one calendar month, whatever the year, meet in one task for that.
     """
     lines = check_schema(read_bill_details(spark, source), "bill_details", {"bills_recid": "integral"})
+    tasks = tasks_for(lines)
     lines = ops.filter_positive_amount(lines.where("revenue_object_code_desc is not null")).select(
-        "recid", "bills_recid", *ops.PERIOD, F.col("revenue_object_code_desc").alias("category"), "cost").distinct()
+        "recid", "bills_recid", *ops.PERIOD, F.col("revenue_object_code_desc").alias("category"), "cost").repartition(tasks, "bills_recid").distinct()
     bills = read_bills(spark, source).select(F.col("recid").alias("bills_recid"), F.col("account_recid").alias("account"), F.lit(True).alias("known"))
-    costs = lines.join(bills, "bills_recid", "left").withColumn("known", F.coalesce("known", F.lit(False))).groupBy(
-        *ops.PERIOD, "known", "account", "category").agg(F.sum("cost").alias("cost_exact"))
+    costs = lines.join(bills, "bills_recid", "left").withColumn("known", F.coalesce("known", F.lit(False))).repartition(
+        tasks, "bill_month", "known", "account").groupBy(*ops.PERIOD, "known", "account", "category").agg(F.sum("cost").alias("cost_exact"))
     both = ops.with_prior_year(costs, ("known", "account", "category"))
     months = both.groupBy(*ops.PERIOD).agg(F.count("ty_exact").alias("ty"), F.count("ly_exact").alias("ly")).where("ty > 0 and ly > 0")
     account = Window.partitionBy(*ops.PERIOD, "known", "account")

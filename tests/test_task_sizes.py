@@ -53,3 +53,9 @@ def test_bill_lines_are_compared_in_even_parts(spark, small_tasks):
     lines = spark.range(8000).select((F.col("id") % 4000).alias("recid"), (2019 + F.col("id") % 2).alias("bill_year"), (F.col("id") % 4).alias("bill_month"))
     found = ingest.dedupe_bill_lines(lines)
     assert found.count() == 4000 and _largest(found, F.spark_partition_id()) < 700
+
+
+def test_growth_is_explained_in_tasks_that_follow_the_number_of_lines(spark, sf0001, small_tasks):
+    n = 1 + spark.read.parquet(f"{sf0001}/bill_details.parquet").count() // 500
+    plan = _plan(growth_drivers.billing_growth_drivers_report(spark, sf0001))
+    assert plan.count(f", {n}), REPARTITION_BY_NUM") >= 2
