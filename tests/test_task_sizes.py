@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics import session
 from deskmetrics.operators import tickets
-from deskmetrics.plans import growth_drivers
+from deskmetrics.plans import forecast_reports, growth_drivers
 from deskmetrics.sources import ingest
 from test_plans import _plan
 
