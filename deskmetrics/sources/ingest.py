@@ -54,7 +54,7 @@ def dedupe_bill_lines(lines: DataFrame) -> DataFrame:
     the range partitioning on ``(period, recid)`` already clusters copies,
     so the de-duplication adds no second shuffle.  There are more ranges the more lines there are.
     """
-    return lines.repartitionByRange(tasks_for(lines), *PERIOD, "recid").distinct()
+    return lines.repartitionByRange(tasks_for(lines, at_most=4), *PERIOD, "recid").distinct()
 
 
 def ingest_ticket_tables(spark: SparkSession, source, lake_dir: str | None = None) -> DataFrame:

@@ -55,7 +55,23 @@ def test_bill_lines_are_compared_in_even_parts(spark, small_tasks):
     assert found.count() == 4000 and _largest(found, F.spark_partition_id()) < 700
 
 
+def test_bill_lines_go_straight_to_their_parts(spark, monkeypatch):
+    """Lines for 401 tasks are shared by 200 that take twice as many; four times as many are the most."""
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    assert [session.tasks_for(spark.range(n)) for n in (5, 4000)] == [1, 401]
+    for n, tasks in ((1500, 151), (4000, 200), (12_000, 301)):
+        lines = spark.range(n).select(F.col("id").alias("recid"), F.lit(2019).alias("bill_year"), F.lit(5).alias("bill_month"))
+        assert f", {tasks}), REPARTITION_BY_NUM" in _plan(ingest.dedupe_bill_lines(lines))
+
+
 def test_growth_is_explained_in_tasks_that_follow_the_number_of_lines(spark, sf0001, small_tasks):
     n = 1 + spark.read.parquet(f"{sf0001}/bill_details.parquet").count() // 500
     plan = _plan(growth_drivers.billing_growth_drivers_report(spark, sf0001))
     assert plan.count(f", {n}), REPARTITION_BY_NUM") >= 2
+
+
+@pytest.mark.parametrize("fitted", ["fit_series", "forecast_series", "interval_series", "holdout_series"])
+def test_series_are_fitted_in_tasks_that_follow_the_number_of_values(spark, monkeypatch, fitted):
+    monkeypatch.setattr(forecast_reports, "TASK_VALUES", 10)
+    bills = spark.range(4000).select((F.col("id") % 40).alias("account_recid"), F.col("id").alias("step"), F.lit(5.0).alias("total"))
+    assert ", 400), REPARTITION_BY_NUM" in _plan(getattr(forecast_reports, fitted)(bills, "account_recid", "step", "total"))
